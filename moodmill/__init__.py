@@ -1,10 +1,3 @@
 """Analytics for symptom questionnaires and labelled short posts, on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task-side helpers travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,15 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.randomness import DEFAULT_SEED, random_bits, random_position
 from moodmill.operators.skew import join_lookup
+from moodmill.session import partition_count
 
 N_FOLDS = 5
 TEST_PERCENT = 20
 
+# The test rows of the hold-out split and of each fold, as conditions on ``assign_roles``.
+HOLDOUT = "is_test"
+FOLDS = tuple(f"fold = {fold}" for fold in range(1, N_FOLDS + 1))
+
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly ``size`` rows without replacement; a smaller table is returned whole."""
@@ -31,8 +36,7 @@ def shuffle_positions(
     full whatever the data, so each is numbered on its own and offset by the slices before it.
     The input is read twice.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = (4 * partitions).bit_length()
+    slice_bits = (4 * partition_count(df.sparkSession)).bit_length()
     sliced = df.withColumn("_draw", random_bits(key, "shuffle", seed)).withColumn(
         "_slice", F.expr(f"shiftright(_draw, {64 - slice_bits})")
     )
@@ -81,6 +85,12 @@ def assign_roles(
     )
 
 
+def training_fits(splits: Sequence[str]) -> Column:
+    """``fits``: the numbers of the splits that a row trains, given conditions for test rows."""
+    numbers = ", ".join(f"if({is_test}, NULL, {fit})" for fit, is_test in enumerate(splits))
+    return F.expr(f"array_compact(array({numbers})) AS fits")
+
+
 def bootstrap_copies(df: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``copies``: how often each row stands in a table with balanced 0/1 labels.
 

@@ -20,6 +20,7 @@ from moodmill.functions.sql import literals
 from moodmill.functions.text import CHINESE, has_chinese
 from moodmill.operators.skew import join_lookup
 from moodmill.operators.staging import BROADCAST_ROWS, fetch_if_small, materialize
+from moodmill.session import ship_library
 
 LATIN_RUN = "[a-zA-Z0-9]+"
 CHINESE_RUN = f"[{CHINESE}]+"
@@ -64,6 +65,7 @@ class Segmenter:
             total = self._dictionary.selectExpr("sum(double(frequency))").first()[0]
             df = self._with_own_words(df, key, text)
         log_total = math.log(total or 1)
+        ship_library(df.sparkSession)
         shared = df.sparkSession.sparkContext.broadcast(_index(self._frequencies or {}))
 
         @F.pandas_udf("tokens array<string>, log_probability double")

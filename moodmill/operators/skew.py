@@ -62,7 +62,7 @@ def join_lookup(
         lookup = df.sparkSession.createDataFrame(small, lookup.schema)
         return join_on_keys(df, F.broadcast(lookup), keys, "left")
     lookup = materialize(lookup)
-    hot = hot_groups(df, keys, hot_rows)
+    hot = None if df.isStreaming else hot_groups(df, keys, hot_rows)
     if hot is None:
         return join_on_keys(df, lookup, keys, "left")
     crowded, ordinary = split_groups(df, hot, keys)

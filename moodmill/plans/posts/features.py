@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.sql import literals
@@ -17,7 +17,7 @@ from moodmill.functions.text import first_category, lower_words, words_and_pairs
 from moodmill.operators.columns import ensure_columns, first_present
 from moodmill.operators.imputation import fill_constant
 from moodmill.operators.moments import Scale, apply_scales, fit_scales, standardize
-from moodmill.operators.staging import materialize
+from moodmill.operators.staging import literal_table, materialize
 from moodmill.operators.terms import Vocabulary
 from moodmill.plans.posts.preparation import described_posts
 from moodmill.plans.posts.text import TEXT_STATISTICS
@@ -29,6 +29,12 @@ TERM_PREFIX = "tfidf_"
 SCALED_STATISTICS = tuple(f"{name}_scaled" for name in TEXT_STATISTICS)
 
 
+def feature_label() -> Column:
+    """The readable name of a ``feature``: a term without its prefix."""
+    bare_term = f"replace(feature, '{TERM_PREFIX}')"
+    return F.expr(f"if(startswith(feature, '{TERM_PREFIX}'), {bare_term}, feature)")
+
+
 def with_terms(posts: DataFrame) -> DataFrame:
     """Add ``terms``: the words and word pairs of the best text column that the table has."""
     words = lower_words(first_present(posts, TEXT_COLUMN_CHOICES))
@@ -59,6 +65,10 @@ class FeatureSpace:
         """The name of every position."""
         return [*SCALED_STATISTICS, *(TERM_PREFIX + term for term in self.vocabulary.terms)]
 
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """The names as a table of ``position`` and ``feature``."""
+        return literal_table(spark, enumerate(self.names), "position int, feature string")
+
     def vectors(self, posts: DataFrame, *columns: str) -> DataFrame:
         """``post_id``, the given columns and the vector; the statistics are always listed."""
         scaled = apply_scales(with_all_statistics(posts), self.scales)

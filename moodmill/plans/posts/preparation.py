@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,6 @@ from moodmill.plans.posts.text import (
 )
 from moodmill.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 PREPARED_TABLE = "prepared_posts"
 BALANCED_TABLE = "balanced_posts"
 
@@ -100,11 +97,11 @@ def publish_prepared_posts(
 
     The prepared table has each kept post once, and ``copies`` says how often it stands in the
     balanced one. ``normalized_text`` is cut to the length cap; all statistics come from the
-    whole ``clean_text``.
+    whole ``clean_text``. ``post_audit`` reports the posts dropped, and ``post_class_counts``
+    the classes before and after balancing.
     """
     screened = materialize(screen_posts(posts, segmenter))
     cap = length_cap(screened)
-    log.info("Post preparation: %s", audit_posts(screened, cap).first().asDict())
     kept = screened.where("status = 'kept'").selectExpr(
         "post_id",
         "class_label",
@@ -114,10 +111,16 @@ def publish_prepared_posts(
         *TEXT_COLUMNS,
     )
     prepared = workspace.publish(PREPARED_TABLE, bootstrap_copies(kept, "post_id", "class_label"))
-    workspace.publish(BALANCED_TABLE, repeat_rows(prepared, "copies").drop("copies"))
-    balance = prepared.groupBy("class_label").agg(F.count("*"), F.sum("copies"))
-    for label, before, after in sorted(balance.collect()):
-        log.info("Class %d: %d posts before balancing, %d after", label, before, after)
+    class_counts = prepared.groupBy("class_label").agg(
+        F.expr("count(*) AS before_balancing"), F.expr("sum(copies) AS after_balancing")
+    )
+    workspace.publish_all(
+        {
+            BALANCED_TABLE: repeat_rows(prepared, "copies").drop("copies"),
+            "post_audit": audit_posts(screened, cap),
+            "post_class_counts": class_counts,
+        }
+    )
     return prepared
 
 

@@ -1,12 +1,22 @@
 -- uses: posts_scrub_text
-WITH cut AS (
-    SELECT post_id, regexp_extract_all(scrubbed_text, (
-               SELECT concat_ws('|', '[a-zA-Z0-9]+', string_agg(word, '|' ORDER BY length(word) DESC), '[一-龥]')
-               FROM segment_words
-               WHERE regexp_full_match(word, '[一-龥]+')
-           )) AS tokens
-    FROM posts_scrub_text
-    WHERE regexp_matches(scrubbed_text, '[一-龥]')
+WITH RECURSIVE starts AS (
+    SELECT post_id, start, regexp_extract(scrubbed_text[start:], '^([a-zA-Z0-9]+|[一-龥]+| )') AS run
+    FROM (
+        SELECT *, unnest(range(1, length(scrubbed_text) + 1)) AS start
+        FROM posts_scrub_text
+        WHERE regexp_matches(scrubbed_text, '[一-龥]')
+    )
+), longest AS MATERIALIZED (
+    SELECT post_id, start, if(ascii(run) < 128, run, coalesce(arg_max(word, length(word)), run[1])) AS token
+    FROM starts LEFT JOIN segment_words ON word[1] = run[1] AND starts_with(run, word)
+    GROUP BY post_id, start, run
+), walk AS (
+    SELECT * FROM longest WHERE start = 1
+    UNION ALL
+    SELECT longest.*
+    FROM walk JOIN longest ON longest.post_id = walk.post_id AND longest.start = walk.start + length(walk.token)
+), cut AS (
+    SELECT post_id, list(token ORDER BY start) AS tokens FROM walk GROUP BY post_id
     UNION ALL
     SELECT post_id, list_filter(string_split(lower(scrubbed_text), ' '), lambda word: NOT list_contains(
                string_split('the a an and or but in on at to for with by from as is are was were be been being', ' '),

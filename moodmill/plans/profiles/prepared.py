@@ -86,6 +86,12 @@ def source_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, lines, CHECK_SCHEMA)
 
 
+def publish_prepared_tables(data_dir: str, workspace: Workspace) -> list[DataFrame]:
+    """Prepare the responses and the posts side by side, and return both as written."""
+    spark, jobs = workspace.spark, (survey_prepare, posts_prepare)
+    return run_together(spark, [partial(job, spark, data_dir, workspace.folder.path) for job in jobs])
+
+
 def prepared_data_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,10 +101,7 @@ def prepared_data_summary(
     after balancing.
     """
     workspace = Workspace(spark, output_dir)
-    jobs = (survey_prepare, posts_prepare)
-    responses, posts = run_together(
-        spark, [partial(job, spark, data_dir, workspace.folder.path) for job in jobs]
-    )
+    responses, posts = publish_prepared_tables(data_dir, workspace)
     summaries = [
         _one_row_per_statistic("survey", _describe_total(responses)),
         _one_row_per_statistic("posts", _class_balance(posts)),

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import io
+import math
 import tempfile
+import threading
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from moodmill.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -23,6 +32,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipped_to = WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +64,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, even where executors lack it."""
+    with _shipping:
+        if spark.sparkContext in _shipped_to:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        # A package that is not a folder was itself submitted as an archive, and is there already.
+        if package.is_dir():
+            with zipfile.ZipFile(archive, "w") as zipped:
+                for source in package.rglob("*.py"):
+                    zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+            folder, name = Folder(spark, shared_folder(spark)), f"moodmill-{uuid.uuid4().hex}.zip"
+            spark.sparkContext.addPyFile(folder.write_bytes(name, archive.getvalue()))
+        _shipped_to.add(spark.sparkContext)
+
+
+def partition_count(spark: SparkSession, wanted: float = math.inf) -> int:
+    """``wanted`` rounded up to at least 1, and at most the parallelism the session is set for."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(1, math.ceil(min(wanted, most)))
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:

@@ -49,13 +49,21 @@ def read_available(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Read one of the study's tables as a stream of the files that arrive in it."""
+    """Read one of the study's tables as a stream of the files that arrive in it.
+
+    Name the ``columns`` that are needed: Spark cannot prune them through ``foreachBatch``.
+    """
+    fields = {column: TABLES[name][column] for column in columns or TABLES[name]}
     # A file stream wants a folder or a pattern; a pattern also fits a table that is one file.
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(data_dir, name))
     pattern = f"{escaped[:-1]}[{escaped[-1]}]"
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    reader = spark.readStream.schema(ddl(fields))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

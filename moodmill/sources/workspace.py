@@ -65,10 +65,15 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """Read the named table with the schema it was published with."""
+        version = self.require(name)
+        return self._load(version, json.loads(version.read_text(DESCRIPTION_FILE)))
+
+    def require(self, name: str) -> Folder:
+        """The folder of the newest complete version; it is an error if there is none."""
         version = self.current(name)
         if version is None:
-            raise FileNotFoundError(f"No table {name} has been published in {self.folder.path}.")
-        return self._load(version, json.loads(version.read_text(DESCRIPTION_FILE)))
+            raise FileNotFoundError(f"{name} has not been published in {self.folder.path}.")
+        return version
 
     def current(self, name: str) -> Folder | None:
         """The folder of the newest complete version, if there is one."""
