@@ -32,6 +32,11 @@ def literals(values: Iterable[str | float]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def double_array(values: Iterable[float]) -> str:
+    """A long array of constants as one piece of text, which spares the planner a node for each."""
+    return f"cast(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+
+
 def known(name: str) -> str:
     """A numeric column as a double that is null where the value is null or NaN."""
     return f"nanvl(double({quote(name)}), NULL)"

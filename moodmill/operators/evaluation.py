@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.numeric import mean_std_text
-from moodmill.functions.sql import literals
+from moodmill.functions.sql import double_array
 from moodmill.operators.ordering import running_totals
 from moodmill.operators.staging import materialize
 
@@ -64,12 +64,12 @@ def approximate_auc(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each class is stood in for by evenly spaced quantiles of its scores. The error bound thus
     holds however the scores are distributed, and ties stay ties.
     """
-    fractions = literals((step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES))
+    fractions = double_array((step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES))
     by_score = (
         cases.groupBy(*keys, "actual")
         .agg(
             F.expr("count(*) AS n_cases"),
-            F.expr(f"percentile_approx(score, array({fractions}), {3 * AUC_QUANTILES}) AS scores"),
+            F.expr(f"percentile_approx(score, {fractions}, {3 * AUC_QUANTILES}) AS scores"),
         )
         .selectExpr(*keys, "actual", "n_cases", "explode_outer(scores) AS score")
         .repartition(*keys)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.numeric import any_above, band, missing_count, positive_count, row_total
 from moodmill.operators.imputation import fill_by_group_mean, fill_by_regression, fill_constant
-from moodmill.operators.moments import apply_scales, fit_scales
+from moodmill.operators.moments import standardize
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table
 from moodmill.sources.workspace import Workspace
@@ -29,18 +29,6 @@ SEVERITY_LEVELS = ("normal", "mild", "moderate", "severe")
 SCORES = ("phq9_total", "core_symptoms_score", "symptom_count", "depression_severity")
 STANDARDISED = (*ITEMS, "phq9_total", "core_symptoms_score")
 
-# Aggregates that account for every screened response.
-AUDIT_FIGURES = (
-    "count(*) AS input_rows",
-    "100 * avg(int(missing_flag)) AS missing_percent",
-    "count_if(status = 'too_sparse') AS dropped_sparse",
-    "count_if(status = 'out_of_range') AS dropped_out_of_range",
-    "count_if(status = 'accepted') AS kept_rows",
-    "count_if(status = 'accepted' AND sex IS NULL) AS zeroed_rows",
-    "avg(if(status = 'accepted', phq9_total, NULL)) AS total_mean",
-    "stddev_samp(if(status = 'accepted', phq9_total, NULL)) AS total_std",
-)
-
 
 def screen_responses(responses: DataFrame, item_means: DataFrame | None = None) -> DataFrame:
     """Fill and score every response, and give it a ``status``.
@@ -78,15 +66,30 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("status = 'accepted'").drop("status")
 
 
+def audit_responses(screened: DataFrame) -> DataFrame:
+    """One row that accounts for every screened response."""
+    kept_total = "if(status = 'accepted', phq9_total, NULL)"
+    zeroed = "sex IS NULL" if "sex" in screened.columns else "false"
+    return screened.selectExpr(
+        "count(*) AS input_rows",
+        "100 * avg(int(missing_flag)) AS missing_percent",
+        "count_if(status = 'too_sparse') AS dropped_sparse",
+        "count_if(status = 'out_of_range') AS dropped_out_of_range",
+        "count_if(status = 'accepted') AS kept_rows",
+        f"count_if(status = 'accepted' AND {zeroed}) AS zeroed_rows",
+        f"avg({kept_total}) AS total_mean",
+        f"stddev_samp({kept_total}) AS total_std",
+    )
+
+
 def publish_prepared_responses(responses: DataFrame, workspace: Workspace) -> DataFrame:
-    """Prepare the responses, log the audit, and return the published table."""
-    audit = Observation()
+    """Publish the prepared responses with their ``response_audit``, and return the former."""
     screened = screen_responses(responses)
-    scales = fit_scales(accepted(screened), STANDARDISED)
-    audited = screened.observe(audit, *map(F.expr, AUDIT_FIGURES))
-    prepared = workspace.publish(PREPARED_TABLE, apply_scales(accepted(audited), scales))
-    log.info("Questionnaire preparation: %s", audit.get)
-    return prepared
+    tables = {
+        PREPARED_TABLE: standardize(accepted(screened), STANDARDISED),
+        "response_audit": audit_responses(screened),
+    }
+    return workspace.publish_all(tables)[PREPARED_TABLE]
 
 
 def scored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +109,7 @@ def survey_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def survey_prepare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw response: the missing rate, why rows drop, and the totals kept."""
-    screened = screen_responses(read_table(spark, data_dir, "survey_responses"))
-    return screened.selectExpr(*AUDIT_FIGURES)
+    return audit_responses(screen_responses(read_table(spark, data_dir, "survey_responses")))
 
 
 def survey_group_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
