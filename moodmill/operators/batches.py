@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Rows count as dense, and are looked up in a full table, from one entry in this many positions.
+# A full table is used for lookups if it has at most this many cells per entry of the rows.
 DENSE_RATIO = 16
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Lookup = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def to_matrix(column: ArrowColumn, width: int) -> np.ndarray:
@@ -60,26 +62,27 @@ class SparseRows:
         products = (self.values * axis[self.indices] for axis in axes)
         return np.column_stack([np.bincount(self.row_of_entry, p, len(self)) for p in products])
 
-    def lookup(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """For each of the rows, its value at the corresponding position."""
-        cells = rows * self.width + positions
-        if len(self) * self.width <= DENSE_RATIO * len(self.values):
-            return self._table[cells]
-        if len(self.values) == 0:
-            return np.zeros(cells.shape)
-        found = np.minimum(np.searchsorted(self._cells, cells), len(self.values) - 1)
-        return np.where(self._cells[found] == cells, self.values[found], 0)
+    def lookup(self, wanted: np.ndarray) -> Lookup:
+        """A function from row numbers and positions, all among ``wanted``, to their values."""
+        is_wanted = np.bincount(wanted, minlength=self.width) > 0
+        n_cells = len(self) * (is_wanted.sum() + 1)
+        if n_cells <= DENSE_RATIO * (len(self.values) + len(self)):
+            # All positions that are not wanted share the first column.
+            column_start = np.cumsum(is_wanted) * is_wanted * len(self)
+            table = np.zeros(n_cells, self.values.dtype)
+            table[column_start[self.indices] + self.row_of_entry] = self.values
+            return lambda rows, positions: table[column_start[positions] + rows]
 
-    @cached_property
-    def row_of_entry(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self)), self.counts)
+        listed = np.append(self.row_of_entry * self.width + self.indices, len(self) * self.width)
+        values = np.append(self.values, 0)
 
-    @cached_property
-    def _cells(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self)) * self.width, self.counts) + self.indices
+        def search(rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+            cells = rows * self.width + positions
+            found = np.searchsorted(listed, cells)
+            return np.where(listed[found] == cells, values[found], 0)
+
+        return search
 
     @cached_property
-    def _table(self) -> np.ndarray:
-        table = np.zeros(len(self) * self.width, self.values.dtype)
-        table[self._cells] = self.values
-        return table
+    def row_of_entry(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), self.counts)

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.randomness import random_fraction
-from moodmill.functions.sql import literals, quote
+from moodmill.functions.sql import literal, literals, quote
 from moodmill.functions.vectors import squared_distances
 from moodmill.operators.batches import to_matrix
-from moodmill.operators.staging import materialize, spread
+from moodmill.operators.clustering import draw_points, weighted_points
+from moodmill.operators.staging import spread
 from moodmill.session import run_together, ship_library
 
 SILHOUETTE_ANCHORS = 3000
@@ -35,9 +35,9 @@ def cluster_quality(
     df: DataFrame, columns: Sequence[str], label: str, anchors: int = SILHOUETTE_ANCHORS
 ) -> Quality:
     """The exact Calinski-Harabasz and Davies-Bouldin indices, and an estimated silhouette."""
-    coordinates = [quote(name) for name in columns]
-    counted = materialize(df.groupBy(label, *coordinates).agg(F.count("*").alias("weight")))
-    centre = F.expr(f"array({', '.join(f'sum(weight * {x}) / sum(weight)' for x in coordinates)})")
+    counted = weighted_points(df, columns, label)
+    means = (f"sum(weight * {quote(name)}) / sum(weight)" for name in columns)
+    centre = F.expr(f"array({', '.join(means)})")
     clusters = sorted(counted.groupBy(label).agg(F.sum("weight"), centre).collect())
     if len(clusters) < 2:
         return Quality(sum(size for _, size, _ in clusters))
@@ -46,12 +46,7 @@ def cluster_quality(
     points = (
         counted.withColumn("_distances", squared_distances(columns, centres))
         .selectExpr("*", f"int(array_position(array({literals(labels)}), {label})) - 1 AS _cluster")
-        .selectExpr(
-            "_cluster AS cluster",
-            "weight",
-            f"cast(array({', '.join(coordinates)}) AS array<double>) AS point",
-            "sqrt(_distances[_cluster]) AS radius",
-        )
+        .selectExpr("_cluster AS cluster", "weight", "point", "sqrt(_distances[_cluster]) radius")
     )
     spreads = points.groupBy("cluster").agg(
         F.expr("sum(weight * radius) / sum(weight)"),
@@ -75,25 +70,17 @@ def _silhouette(
 ) -> float:
     """The mean silhouette of all points, with each cluster stood in for by weighted anchors.
 
-    MLlib's evaluator only knows squared distances. Anchors are a priority sample (Duffield,
-    Lund and Thorup, 2007) that favours heavy and outlying points, which matter most to a mean
-    distance. It is exact for a cluster with no more distinct points than anchors.
+    MLlib's evaluator only knows squared distances. The anchors favour heavy and outlying points,
+    which matter most to a mean distance. The result is exact if no cluster has more distinct
+    points than anchors.
     """
     spark = points.sparkSession
-    ranked = points.selectExpr(
-        "*",
-        f"weight * (radius + array({literals(radii)})[cluster] + 1e-12) AS importance",
-        "cast(point AS array<float>) AS rough",
-    ).withColumn("priority", F.col("importance") / (1 - random_fraction("rough", "anchor")))
 
     def draw_anchors(cluster: int) -> tuple[np.ndarray, np.ndarray]:
-        own = ranked.where(f"cluster = {cluster}").drop("rough")
-        drawn = own.orderBy(F.desc("priority")).limit(n_anchors + 1).toArrow()
-        cut_off = drawn["priority"][n_anchors].as_py() if len(drawn) > n_anchors else 0
-        drawn = drawn[:n_anchors]
-        uplift = np.maximum(1, cut_off / np.asarray(drawn["importance"]))
-        weights = np.asarray(drawn["weight"]) * uplift
-        return to_matrix(drawn["point"], width), weights / weights.sum()
+        own = points.where(f"cluster = {cluster}")
+        importance = f"weight * (radius + {literal(radii[cluster] + 1e-12)})"
+        drawn, weights = draw_points(own, width, n_anchors, importance)
+        return drawn, weights / weights.sum()
 
     ship_library(spark)
     anchors = spark.sparkContext.broadcast(

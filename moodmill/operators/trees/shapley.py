@@ -66,7 +66,7 @@ def mean_absolute_shapley(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
 def shapley_values(tables: list[LeafTable], data: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """The features in use, and for each of them the Shapley value of every row."""
     used = np.array(sorted({feature for leaf in tables for feature in leaf.features}), np.int32)
-    inputs = data.lookup(np.arange(len(data))[:, None], used).T.copy()
+    inputs = data.lookup(used)(np.arange(len(data)), used[:, None])
     values = np.zeros(inputs.shape)
     for leaf in tables:
         places = np.searchsorted(used, leaf.features)

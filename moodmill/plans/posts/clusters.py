@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 CLUSTERED_TABLE = "clustered_posts"
 N_CLUSTERS = 3
-N_STARTS = 16
+N_STARTS = 30
 FEATURES = ("text_length", "suicide_keyword_count", "sentiment_score", "emotion_intensity")
 STANDARD_FEATURES = tuple(f"{name}_standard" for name in FEATURES)
 
@@ -42,7 +42,7 @@ ADVICE = {
 def cluster_posts(prepared: DataFrame) -> DataFrame:
     """Add the ``STANDARD_FEATURES`` and ``optimized_cluster``. Reads the input several times."""
     points = standardize(prepared, FEATURES, "_standard")
-    fitted = fit_kmeans(points, STANDARD_FEATURES, {N_CLUSTERS: N_STARTS})[N_CLUSTERS]
+    fitted = fit_kmeans(points, STANDARD_FEATURES, N_CLUSTERS, N_STARTS)[N_CLUSTERS]
     return assign_clusters(points, STANDARD_FEATURES, fitted.centres, "optimized_cluster")
 
 

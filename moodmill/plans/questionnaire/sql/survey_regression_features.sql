@@ -1,5 +1,7 @@
 -- uses: scored_responses
-SELECT response_id, phq9_total, coalesce(nullif(COLUMNS(* EXCLUDE (response_id, phq9_total))::DOUBLE, 'NaN'), 0) AS '\0'
+SELECT response_id, phq9_total,
+       list_transform([COLUMNS(* EXCLUDE (response_id, phq9_total))::DOUBLE],
+                      lambda x: if(NOT isnan(x), x, 0))[1] AS '\0'
 FROM (
     SELECT response_id, phq9_total,
            age, age * age AS age_squared,

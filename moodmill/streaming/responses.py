@@ -9,6 +9,7 @@ from moodmill.functions.numeric import row_total
 from moodmill.functions.sql import known
 from moodmill.operators.imputation import group_means
 from moodmill.operators.ordering import top_rows
+from moodmill.operators.staging import materialize
 from moodmill.plans.questionnaire.preparation import SCORES, screen_responses
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table, stream_table
@@ -75,8 +76,9 @@ def keep_daily_mood(
             F.expr(f"avg({known('happiness_score')}) AS happiness_mean"),
         )
     )
+    # Even a batch that the table already holds must be computed, or its state is not committed.
     writer = days.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.upsert(batch_id, changed)
+        lambda changed, batch_id: table.upsert(batch_id, materialize(changed))
     )
     run_streams({"daily_mood": writer}, workspace, trigger)
     return table.read()

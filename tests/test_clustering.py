@@ -79,7 +79,7 @@ def test_subtypes_and_their_published_tables(spark, odd_data, workspace):
 
 def test_fewer_distinct_points_than_clusters(spark):
     table = spark.range(9).selectExpr("double(id % 2) AS x")
-    fitted = fit_kmeans(table, ["x"], dict.fromkeys(range(1, 5), 2))
+    fitted = fit_kmeans(table, ["x"], 3, starts=2, compared=range(1, 5))
     assert [row.inertia for row in inertia_curve(spark, fitted).collect()][1:] == [0, 0, 0]
     labelled = assign_clusters(table, ["x"], fitted[3].centres, "label")
     assert set(labelled.collect()) == {(0.0, 0), (1.0, 1)}
