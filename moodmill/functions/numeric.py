@@ -20,11 +20,6 @@ def row_total(columns: Sequence[str]) -> Column:
     return F.expr(added(f"coalesce({known(name)}, 0D)" for name in columns))
 
 
-def positive_count(columns: Sequence[str]) -> Column:
-    """How many of the columns exceed 0."""
-    return F.expr(added(f"if({known(name)} > 0, 1, 0)" for name in columns))
-
-
 def any_above(columns: Sequence[str], limit: float) -> Column:
     """Whether any of the columns exceeds the limit; missing values never do."""
     checks = " OR ".join(f"{known(name)} > {literal(limit)}" for name in columns)
@@ -61,6 +56,11 @@ def to_number(column: str) -> Column:
     return F.expr(f"coalesce(nanvl(try_cast({quote(column)} AS double), NULL), 0D)")
 
 
+def whole_part(column: str) -> Column:
+    """Round down to a bigint, but first to nine decimals, so that a sum a hair below 5 gives 5."""
+    return F.expr(f"floor(round({quote(column)}, 9))")
+
+
 def mean_std_text(mean: str, std: str) -> Column:
     """Write a mean and its deviation like ``0.7512 ± 0.0130``; null without a mean."""
     mean, std = quote(mean), quote(std)

@@ -34,7 +34,8 @@ def literals(values: Iterable[str | float]) -> str:
 
 def double_array(values: Iterable[float]) -> str:
     """A long array of constants as one piece of text, which spares the planner a node for each."""
-    return f"cast(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+    text = ",".join(repr(float(value)) for value in values)
+    return f"cast(split('{text}', ',') AS array<double>)"
 
 
 def known(name: str) -> str:

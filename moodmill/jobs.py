@@ -9,6 +9,7 @@ from moodmill.plans.model_logs.classifiers import (
     classifier_metrics,
 )
 from moodmill.plans.model_logs.regressors import (
+    estimate_total_points,
     regressor_fold_summary,
     regressor_metrics,
     residual_histogram,
@@ -24,6 +25,7 @@ from moodmill.plans.model_logs.weights import (
 from moodmill.plans.posts.clusters import (
     cluster_top_terms,
     posts_cluster,
+    posts_cluster_map,
     posts_cluster_risk_report,
 )
 from moodmill.plans.posts.features import (
@@ -61,6 +63,7 @@ from moodmill.plans.posts.text import (
     posts_lexicon_scores,
     posts_scrub_text,
     posts_segment_chinese,
+    posts_sentence_vectors,
 )
 from moodmill.plans.profiles.clusterings import cluster_quality_indices
 from moodmill.plans.profiles.prepared import prepared_data_summary, source_check_report
@@ -143,6 +146,7 @@ __all__ = [
     "daily_trend",
     "daily_users_approx",
     "dashboard_tables_refresh",
+    "estimate_total_points",
     "export_encoding_report",
     "export_numeric_features",
     "export_schema_report",
@@ -163,6 +167,7 @@ __all__ = [
     "posts_classify",
     "posts_clean_text",
     "posts_cluster",
+    "posts_cluster_map",
     "posts_cluster_risk_report",
     "posts_csv_ingest",
     "posts_feature_vectors",
@@ -175,6 +180,7 @@ __all__ = [
     "posts_scaled_features",
     "posts_scrub_text",
     "posts_segment_chinese",
+    "posts_sentence_vectors",
     "posts_stratified_folds",
     "posts_stratified_holdout",
     "prepared_data_summary",

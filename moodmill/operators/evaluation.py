@@ -103,7 +103,8 @@ def confusion_matrix(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         cases.groupBy(*keys)
         .agg(F.expr(f"array({cells}) AS cells"))
         .selectExpr(*keys, "inline(cells)")
-        .selectExpr(*keys, "actual", "predicted", "n_cases", "try_divide(n_cases, class_cases) share")
+        .withColumn("share", F.expr("try_divide(n_cases, class_cases)"))
+        .drop("class_cases")
     )
 
 

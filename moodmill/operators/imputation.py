@@ -90,7 +90,8 @@ def fill_by_regression(df: DataFrame, columns: Sequence[str], sweeps: int = 10)
 
     filled = {}
     for i, (name, mean) in enumerate(zip(columns, means)):
-        estimate = f"aggregate(zip_with(_formula[{i}], _terms, (a, x) -> a * x), 0D, (s, x) -> s + x)"
+        summands = f"zip_with(_formula[{i}], _terms, (factor, x) -> factor * x)"
+        estimate = f"aggregate({summands}, 0D, (sum, x) -> sum + x)"
         filled[name] = F.expr(f"coalesce({known(name)}, {literal(mean)} + {estimate})")
     return (
         patterned.join(F.broadcast(formulas), "_pattern")

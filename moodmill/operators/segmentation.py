@@ -83,13 +83,12 @@ class Segmenter:
         """Add ``_own_words``, the frequency of each dictionary word that occurs in the text."""
         df = materialize(df)
         lengths = self._dictionary.selectExpr("collect_set(length(word))").first()[0] or [1]
+        runs = F.regexp_extract_all(text, F.lit(CHINESE_RUN), 0)
+        candidates = f"transform(array({literals(lengths)}), n -> substring(run, start, n))"
         pieces = (
-            df.select(key, F.explode(F.regexp_extract_all(text, F.lit(CHINESE_RUN), 0)).alias("run"))
+            df.select(key, F.explode(runs).alias("run"))
             .selectExpr(key, "run", "explode(sequence(1, length(run))) AS start")
-            .selectExpr(
-                key,
-                f"explode(transform(array({literals(lengths)}), n -> substring(run, start, n))) word",
-            )
+            .selectExpr(key, f"explode({candidates}) AS word")
         )
         own_words = (
             join_lookup(pieces, self._dictionary, ["word"])

@@ -95,7 +95,8 @@ class Vocabulary:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, numbered from 0 in ``term_index``."""
-        rows = zip(self.terms, range(len(self.terms)), self.corpus_counts, self.doc_counts, self.idf)
+        numbers = range(len(self.terms))
+        rows = zip(self.terms, numbers, self.corpus_counts, self.doc_counts, self.idf)
         schema = "term string, term_index int, corpus_count bigint, doc_count bigint, idf double"
         return literal_table(spark, rows, schema)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodmill.functions.numeric import band
+from moodmill.functions.numeric import band, whole_part
 from moodmill.operators import evaluation
 from moodmill.operators.profiling import histogram
 from moodmill.operators.staging import materialize
@@ -53,3 +54,17 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's residuals in 20 equally wide bins."""
     residuals = evaluation.with_residual(logged_cases(spark, data_dir)).select("model", "residual")
     return histogram(materialize(residuals), ["model"], "residual")
+
+
+def estimate_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each model's cases per whole estimate and total, with their mean residual.
+
+    This is the data behind two scatter plots at any data size: estimate against total, and
+    residual against estimate.
+    """
+    return (
+        evaluation.with_residual(logged_cases(spark, data_dir))
+        .withColumns({"estimate": whole_part("estimate"), "total": whole_part("actual")})
+        .groupBy("model", "estimate", "total")
+        .agg(F.expr("count(*) AS n_cases"), F.expr("avg(residual) AS residual_mean"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.numeric import band, encode
 from moodmill.functions.text import lower_words
 from moodmill.operators.clustering import assign_clusters, fit_kmeans
-from moodmill.operators.moments import standardize
+from moodmill.operators.moments import principal_components, standardize
 from moodmill.operators.ordering import top_rows
 from moodmill.operators.profiling import add_share, complete_keys
 from moodmill.operators.staging import materialize
@@ -127,3 +127,9 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.desc("occurrences"), "term"]
     leading = top_rows(shares, ["cluster"], order, CLOUD_TERMS, "term_rank")
     return leading.select("cluster", "term", "term_rank", "occurrences", "share")
+
+
+def posts_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every post and its cluster on a map, by the principal components of its features."""
+    projected = principal_components(clustered_posts(spark, data_dir), STANDARD_FEATURES)
+    return projected.select("post_id", "pc1", "pc2", "optimized_cluster")

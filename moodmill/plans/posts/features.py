@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.sql import literals
 from moodmill.functions.text import first_category, lower_words, words_and_pairs
 from moodmill.operators.columns import ensure_columns, first_present
 from moodmill.operators.imputation import fill_constant
@@ -76,7 +75,7 @@ class FeatureSpace:
         return self.vocabulary.weigh(with_terms(scaled), "terms").selectExpr(
             "post_id",
             *columns,
-            f"concat(array({literals(range(offset))}), transform(indices, i -> i + {offset})) indices",
+            f"concat(sequence(0, {offset - 1}), transform(indices, i -> i + {offset})) AS indices",
             f"concat(array({', '.join(SCALED_STATISTICS)}), weights) AS weights",
         )
 
@@ -121,10 +120,10 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per post and vocabulary term in it; a post's squared weights sum to 1."""
     documents = with_terms(materialize(_documents(spark, data_dir)))
     vocabulary = Vocabulary.fit(documents, "terms", VOCABULARY_SIZE)
-    entries = "inline(arrays_zip(indices, term_counts, weights)) AS (term_index, term_count, weight)"
+    entries = "arrays_zip(indices, term_counts, weights)"
     return (
         vocabulary.weigh(documents, "terms")
-        .selectExpr("post_id", entries)
+        .selectExpr("post_id", f"inline({entries}) AS (term_index, term_count, weight)")
         .join(F.broadcast(vocabulary.to_table(spark)), "term_index")
         .select("post_id", "term", "term_count", "weight")
     )
@@ -132,7 +131,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_unigram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every prepared post a compact TF-IDF vector over the 1,000 most frequent words."""
-    documents = materialize(_documents(spark, data_dir)).withColumn("words", lower_words("clean_text"))
+    documents = materialize(_documents(spark, data_dir))
+    documents = documents.withColumn("words", lower_words("clean_text"))
     vocabulary = Vocabulary.fit(documents, "words", UNIGRAM_VOCABULARY_SIZE)
     return vocabulary.weigh(documents, "words").select("post_id", "indices", "weights")
 

@@ -23,7 +23,8 @@ def word_cloud(prepared: DataFrame) -> DataFrame:
     """The most frequent words of at-risk posts, weighted relative to the first."""
     documents = prepared.where("class_label = 1").select(lower_words("clean_text").alias("words"))
     counts = term_counts(documents, "words")
-    return top_rows(counts, [], [F.desc("occurrences"), "term"], CLOUD_TERMS, "term_rank").selectExpr(
+    leading = top_rows(counts, [], [F.desc("occurrences"), "term"], CLOUD_TERMS, "term_rank")
+    return leading.selectExpr(
         "term",
         "term_rank",
         "occurrences",

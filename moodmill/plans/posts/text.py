@@ -16,6 +16,7 @@ from moodmill.functions.text import (
     scrub,
     unify_tokens,
 )
+from moodmill.operators.embedding import add_sentence_vectors
 from moodmill.operators.segmentation import Segmenter
 from moodmill.operators.staging import spread
 from moodmill.sources.tables import read_table
@@ -140,3 +141,17 @@ def posts_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post for sentiment, emotional intensity, first-person use and negation."""
     cleaned = clean_posts(read_posts(spark, data_dir), read_segmenter(spark, data_dir))
     return add_lexicon_scores(cleaned).select("post_id", *LEXICON_SCORES)
+
+
+def posts_sentence_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Give every cleaned post a sentence vector from a pretrained encoder that you supply.
+
+    ``model_dir``, by default ``sentence_encoder`` in the data folder, holds the encoder as
+    ``model.onnx`` with its ``tokenizer.json``. A BERT base model gives 768 numbers.
+    """
+    cleaned = clean_posts(read_posts(spark, data_dir), read_segmenter(spark, data_dir))
+    model_dir = model_dir or f"{data_dir}/sentence_encoder"
+    embedded = add_sentence_vectors(cleaned, "clean_text", model_dir)
+    return embedded.select("post_id", "sentence_vector")

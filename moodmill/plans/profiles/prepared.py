@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.sql import added
 from moodmill.operators.columns import MissingInputError, require_columns
-from moodmill.operators.profiling import complete_keys, describe, measure_values, missing_checks
+from moodmill.operators.profiling import (
+    QUARTILES,
+    complete_keys,
+    describe,
+    measure_values,
+    missing_checks,
+)
 from moodmill.operators.staging import literal_table
 from moodmill.plans.posts.preparation import BALANCED_TABLE, described_posts, posts_prepare
 from moodmill.plans.posts.text import TEXT_STATISTICS
@@ -88,8 +94,9 @@ def source_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_prepared_tables(data_dir: str, workspace: Workspace) -> list[DataFrame]:
     """Prepare the responses and the posts side by side, and return both as written."""
-    spark, jobs = workspace.spark, (survey_prepare, posts_prepare)
-    return run_together(spark, [partial(job, spark, data_dir, workspace.folder.path) for job in jobs])
+    arguments = workspace.spark, data_dir, workspace.folder.path
+    jobs = [partial(survey_prepare, *arguments), partial(posts_prepare, *arguments)]
+    return run_together(workspace.spark, jobs)
 
 
 def prepared_data_summary(
@@ -113,7 +120,7 @@ def prepared_data_summary(
 def _describe_total(responses: DataFrame) -> DataFrame:
     summary = describe(measure_values(responses, ["phq9_total"]))
     return complete_keys(summary, "measure", ["phq9_total"], ["n_values"]).selectExpr(
-        "n_values AS rows", "mean", "std", "min_value AS min", "p25", "p50", "p75", "max_value AS max"
+        "n_values AS rows", "mean", "std", "min_value AS min", *QUARTILES, "max_value AS max"
     )
 
 

@@ -31,9 +31,8 @@ def _raw_measures(spark: SparkSession, data_dir: str, measures: Sequence[str]) -
     """The given measures of the responses, and the length of the untouched post texts."""
     responses = read_table(spark, data_dir, "survey_responses")
     lengths = read_table(spark, data_dir, "posts").selectExpr("length(text) AS text_length")
-    return measure_values(responses.withColumn("raw_total", row_total(ITEMS)), measures).unionByName(
-        measure_values(lengths, ["text_length"])
-    )
+    values = measure_values(responses.withColumn("raw_total", row_total(ITEMS)), measures)
+    return values.unionByName(measure_values(lengths, ["text_length"]))
 
 
 def raw_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodmill.functions.numeric import any_above, band, missing_count, positive_count, row_total
+from moodmill.functions.numeric import any_above, band, missing_count
+from moodmill.functions.sql import added
 from moodmill.operators.imputation import fill_by_group_mean, fill_by_regression, fill_constant
-from moodmill.operators.moments import standardize
+from moodmill.operators.moments import apply_scales, fit_scales
+from moodmill.operators.staging import spread
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table
 from moodmill.sources.workspace import Workspace
@@ -46,18 +47,14 @@ def screen_responses(responses: DataFrame, item_means: DataFrame | None = None)
         filled = fill_by_group_mean(flagged, ITEMS, "sex", item_means, zero_without_key=True)
     else:
         filled = fill_constant(flagged, ITEMS)
-    status = (
-        F.when(F.col("missing_count") >= TOO_MANY_MISSING, "too_sparse")
-        .when(any_above(ITEMS, MAX_ITEM), "out_of_range")
-        .otherwise("accepted")
-    )
-    return filled.withColumns(
-        {
-            "status": status,
-            "phq9_total": row_total(ITEMS),
-            "core_symptoms_score": row_total(CORE_ITEMS),
-            "symptom_count": positive_count(ITEMS),
-        }
+    return filled.selectExpr(
+        "*",
+        f"""CASE WHEN missing_count >= {TOO_MANY_MISSING} THEN 'too_sparse'
+                 WHEN {" OR ".join(f"{item} > {MAX_ITEM}" for item in ITEMS)} THEN 'out_of_range'
+                 ELSE 'accepted' END AS status""",
+        f"{added(ITEMS)} AS phq9_total",
+        f"{added(CORE_ITEMS)} AS core_symptoms_score",
+        f"{added(f'int({item} > 0)' for item in ITEMS)} AS symptom_count",
     ).withColumn("depression_severity", band("phq9_total", SEVERITY_EDGES, SEVERITY_LEVELS))
 
 
@@ -85,8 +82,9 @@ def audit_responses(screened: DataFrame) -> DataFrame:
 def publish_prepared_responses(responses: DataFrame, workspace: Workspace) -> DataFrame:
     """Publish the prepared responses with their ``response_audit``, and return the former."""
     screened = screen_responses(responses)
+    kept = accepted(screened)
     tables = {
-        PREPARED_TABLE: standardize(accepted(screened), STANDARDISED),
+        PREPARED_TABLE: apply_scales(spread(kept, "response_id"), fit_scales(kept, STANDARDISED)),
         "response_audit": audit_responses(screened),
     }
     return workspace.publish_all(tables)[PREPARED_TABLE]

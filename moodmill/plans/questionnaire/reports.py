@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.numeric import band, encode, relabel
+from moodmill.functions.numeric import band, encode, relabel, whole_part
 from moodmill.functions.sql import known
 from moodmill.operators.moments import cooccurrence_matrix, correlation_matrix
 from moodmill.operators.ordering import moving_mean
@@ -30,8 +30,9 @@ TREND_SPAN = 30
 
 def count_scores(prepared: DataFrame) -> DataFrame:
     """Responses at each whole total from 0 to 27. Other totals count only in ``all_responses``."""
-    on_scale = f"abs(phq9_total - rint(phq9_total)) <= 1e-9 AND rint(phq9_total) BETWEEN 0 AND {MAX_TOTAL}"
-    counts = prepared.groupBy(F.expr(f"if({on_scale}, int(rint(phq9_total)), -1) AS score")).count()
+    nearest = "rint(phq9_total)"
+    on_scale = f"abs(phq9_total - {nearest}) <= 1e-9 AND {nearest} BETWEEN 0 AND {MAX_TOTAL}"
+    counts = prepared.groupBy(F.expr(f"if({on_scale}, int({nearest}), -1) AS score")).count()
     return (
         counts.selectExpr(
             "map_from_entries(collect_list(struct(score, count))) AS counts",
@@ -75,7 +76,8 @@ def trend_by_day(prepared: DataFrame) -> DataFrame:
         .groupBy("phq_day")
         .agg(F.expr("count(*) AS n_responses"), F.expr("avg(phq9_total) AS total_mean"))
     )
-    return moving_mean(materialize(days), [], ["phq_day"], "total_mean", TREND_SPAN).drop("position")
+    smoothed = moving_mean(materialize(days), [], ["phq_day"], "total_mean", TREND_SPAN)
+    return smoothed.drop("position")
 
 
 def trend_by_user(prepared: DataFrame, user_id: int | None = None) -> DataFrame:
@@ -161,7 +163,8 @@ def severity_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = (
         scored_responses(spark, data_dir)
         .where(f"sex IS NOT NULL AND {known('age')} IS NOT NULL")
-        .groupBy("sex", F.expr("try_multiply(floor(age / 10), 10) age_decade"), "depression_severity")
+        .withColumn("age_decade", F.expr("try_multiply(floor(age / 10), 10)"))
+        .groupBy("sex", "age_decade", "depression_severity")
         .agg(
             F.expr("count(*) AS n_responses"),
             F.expr("count(DISTINCT user_id) AS n_users"),
@@ -173,16 +176,13 @@ def severity_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def happiness_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count responses per whole happiness score and total: a scatter plot of any data size.
-
-    Values are first rounded to nine decimals, so that a sum a hair below 5 is drawn at 5.
-    """
+    """Count responses per whole happiness score and total: a scatter plot of any data size."""
     points = (
         scored_responses(spark, data_dir)
         .where(f"{known('happiness_score')} IS NOT NULL")
         .groupBy(
-            F.expr("floor(round(happiness_score, 9)) AS happiness"),
-            F.expr("floor(round(phq9_total, 9)) AS total"),
+            whole_part("happiness_score").alias("happiness"),
+            whole_part("phq9_total").alias("total"),
         )
         .agg(F.expr("count(*) AS n_responses"))
     )

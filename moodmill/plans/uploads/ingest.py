@@ -65,7 +65,9 @@ def survey_csv_ingest(
     return load_records(records, columns, "uploaded_responses", Workspace(spark, output_dir))
 
 
-def posts_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def posts_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load all post uploads as ``uploaded_posts``, each file in its own encoding."""
     records = post_records(read_uploads(spark, data_dir, "post_exports"))
     columns = ["encoding", *POST_FIELDS]

@@ -46,7 +46,7 @@ def export_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         split_records(all_files(spark, data_dir), "source", f"{names} AS names")
         .where("NOT overlong")
-        .selectExpr("source", "record_no", "inline(arrays_zip(names, fields)) AS (column_name, text)")
+        .selectExpr("*", "inline(arrays_zip(names, fields)) AS (column_name, text)")
         .where("column_name IS NOT NULL")
         .selectExpr("*", f"if(record_no > 0, {field_value('text')}, NULL) AS value")
         .withColumn("kind", value_kind("value"))

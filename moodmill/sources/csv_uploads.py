@@ -73,9 +73,9 @@ def split_records(files: DataFrame, *columns: str) -> DataFrame:
     Adds ``record_no`` (0 for the header), the ``record`` as written, its ``fields``, and
     ``overlong``, which says that it has more fields than the header.
     """
-    per_file = files.selectExpr(*columns, "size(header) AS _header_fields", "records")
-    # Expanding with generators keeps later filters from being pushed below the splitting,
-    # which would repeat it.
+    # A later filter that got pushed below the splitting would repeat it. The generators stop
+    # such filters, and a width that cannot be null keeps Spark from inferring one.
+    per_file = files.selectExpr(*columns, "coalesce(size(header), 0) AS _header_fields", "records")
     return (
         per_file.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
         .drop("records")

@@ -48,8 +48,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         workspace, name = self._workspace, self._name
-        parts = (workspace.current(f"{name}/{part}") for part in (workspace.folder / name).entries())
-        paths = [part.path for part in parts if part]
+        parts = [f"{name}/{part}" for part in (workspace.folder / name).entries()]
+        paths = [folder.path for folder in map(workspace.current, parts) if folder]
         return workspace.spark.read.schema(self._schema).parquet(*paths)
 
 

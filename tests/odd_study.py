@@ -61,6 +61,7 @@ WORDS = "my day was good bad not happy sad pain love the dog walked tired suicid
 def responses(count: int = 240) -> list[dict]:
     """Check-ins with gaps, NaN, values out of range, double submissions and one hot account."""
     draw, rows = random.Random(1), []
+    odd_moods = [None, NAN, -0.5, 1.9999999999999]
     for number in range(count):
         level = draw.randrange(4)
         answered = datetime(2024, 2, 27) + timedelta(hours=draw.randrange(0, 120, 6))
@@ -76,7 +77,7 @@ def responses(count: int = 240) -> list[dict]:
                 "sex": draw.choice(["female"] * 4 + ["male", "male ", "", "transgender", None]),
                 "q10": draw.choice([None, NAN, float(level), float(level)]),
                 "q47": draw.choice([None, -12.5, 0.0, 300.25]),
-                "happiness_score": draw.choice([None, NAN, -0.5, 1.9999999999999] + [4.0 - level] * 8),
+                "happiness_score": draw.choice(odd_moods + [4.0 - level] * 8),
                 "answer_time": draw.choice([answered] * 9 + [None]),
                 "period_name": draw.choice(["morning", "midday", "evening", "Evening", None]),
                 "phq_day": draw.choice([None, -2, 0, 1, draw.randrange(90), draw.randrange(90)]),
@@ -96,7 +97,8 @@ def posts(count: int = 90) -> list[dict]:
     labelled = [(text, label) for text in ODD_TEXTS for label in ("suicide", "non-suicide")]
     classes = ["non-suicide"] * 6 + ["suicide"] * 2 + [None, "", "Suicide", "suicide "]
     for _ in range(count):
-        labelled.append((" ".join(draw.choices(WORDS, k=draw.randrange(1, 14))), draw.choice(classes)))
+        text = " ".join(draw.choices(WORDS, k=draw.randrange(1, 14)))
+        labelled.append((text, draw.choice(classes)))
     labelled += [(None, None), (" ", "unsure")]
     return [{"post_id": 3 * n - 9, "text": t, "class": c} for n, (t, c) in enumerate(labelled)]
 
@@ -144,7 +146,9 @@ def feature_weights() -> list[dict]:
         for name in features
     ]
     rows += [{"feature": name, "model": "ties", "importance": 0.125} for name in features]
-    rows += [{"feature": name, "model": "linear", "coefficient": draw.gauss(0, 1)} for name in features]
+    rows += [
+        {"feature": name, "model": "linear", "coefficient": draw.gauss(0, 1)} for name in features
+    ]
     rows += [{"feature": "tfidf_unseen", "model": "unrelated", "coefficient": 2.0}]
     return [*rows, {"feature": "intercept", "model": "broken", "coefficient": NAN}]
 
@@ -153,7 +157,8 @@ def tables() -> dict[str, list[dict]]:
     """All tables but the uploads, by name."""
     post_ids = [post["post_id"] for post in posts()]
     response_ids = [response["response_id"] for response in responses()]
-    scores, estimates = [None, NAN, 0.0, 0.1, 0.5, 0.51, 0.9, 1.0], [None, NAN, -4.0, 3.0, 9.5, 31.0]
+    scores = [None, NAN, 0.0, 0.1, 0.5, 0.51, 0.9, 1.0]
+    estimates = [None, NAN, -4.0, 3.0, 9.5, 31.0]
     return {
         "survey_responses": responses(),
         "posts": posts(),

@@ -114,4 +114,5 @@ def all_distances(points: np.ndarray) -> np.ndarray:
 def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of positive-negative pairs in the right order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return float(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
+    leads = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.sign(leads).mean() + 1) / 2

@@ -31,6 +31,7 @@ from tests.support import (
     write_study,
 )
 
+CELLS = ("tn", "fp", "fn", "tp")
 BOOSTED = BoostingSettings(n_trees=4, max_depth=2, learning_rate=0.5)
 CLASSIFIERS = ClassifierSettings(ForestSettings(8, 4, sqrt_features=True), BOOSTED)
 REGRESSORS = RegressorSettings(ForestSettings(3, 3, min_leaf_weight=2), BOOSTED)
@@ -64,14 +65,15 @@ def test_the_kept_classifier_reproduces_its_test_results(spark, analysis, odd_da
     baseline = results.pop("baseline")
     (best,) = [row for row in results.values() if row["is_best"]]
     assert best["f1"] == max(row["f1"] for row in results.values())
-    assert sum(baseline[cell] for cell in ("tp", "fp", "fn", "tn")) == analysis.sizes["prepared_posts"]
+    assert sum(baseline[cell] for cell in CELLS) == analysis.sizes["prepared_posts"]
 
     scores = score_posts(workspace.read("prepared_posts").drop("class_label"), workspace)
     tested = scores.join(jobs.posts_stratified_holdout(spark, odd_data).where("is_test"), "post_id")
-    labels, predicted, scores = np.array(tested.select("class_label", "predicted", "score").collect()).T
-    assert (labels @ predicted, roc_area(labels, scores)) == pytest.approx((best["tp"], best["auc"]))
+    labels, scores = np.array(tested.select("class_label", "score").collect()).T
+    assert labels @ (scores > 0.5) == best["tp"]
+    assert roc_area(labels, scores) == pytest.approx(best["auc"])
     cells = sorted(workspace.read("confusion_matrix").collect())
-    assert [cell.n_cases for cell in cells] == [best[cell] for cell in ("tn", "fp", "fn", "tp")]
+    assert [cell.n_cases for cell in cells] == [best[cell] for cell in CELLS]
 
     importances = [row.importance for row in workspace.read("feature_importance").collect()]
     assert importances == sorted(importances, reverse=True) and sum(importances) == pytest.approx(1)
@@ -102,13 +104,14 @@ def test_every_post_is_tested_once_in_cross_validation(spark, analysis, odd_data
         own = [fold for fold in folds if fold["model"] == model]
         assert sorted(fold["fold"] for fold in own) == [1, 2, 3, 4, 5]
         assert sum(fold["tp"] + fold["fn"] for fold in own) == positives
-        assert sum(fold["fp"] + fold["tn"] for fold in own) == analysis.sizes["prepared_posts"] - positives
+        assert sum(fold[cell] for fold in own for cell in CELLS) == analysis.sizes["prepared_posts"]
         assert np.mean([fold["auc"] for fold in own]) == pytest.approx(summary["auc_mean"], abs=0.1)
 
 
 def test_labels_of_test_rows_never_reach_a_fit(spark):
     matrix = np.random.default_rng(15).integers(0, 4, (150, 3)).astype(float)
-    vectors = materialize(assign_roles(vector_table(spark, matrix, (matrix[:, 0] > 2).astype(int)), "id"))
+    labels = (matrix[:, 0] > 2).astype(int)
+    vectors = materialize(assign_roles(vector_table(spark, matrix, labels), "id"))
     flipped = vectors.withColumn("label", vectors.label.bitwiseXOR(vectors.is_test.cast("int")))
 
     def predictions(table):

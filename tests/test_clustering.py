@@ -26,7 +26,7 @@ def lowest_inertia(points, k, starts=40):
         for _ in range(25):
             squared = np.square(points[:, None] - centres).sum(axis=2)
             labels = squared.argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == n].mean(axis=0) for n in np.unique(labels)])
         lowest = min(lowest, squared.min(axis=1).sum())
     return lowest
 
@@ -55,19 +55,20 @@ def quality_by_hand(points, labels):
 
 
 def test_subtypes_and_their_published_tables(spark, odd_data, workspace):
-    profiles = by_key(jobs.survey_cluster_subtypes(spark, odd_data, workspace.folder.path), "cluster")
+    profiles = jobs.survey_cluster_subtypes(spark, odd_data, workspace.folder.path)
     prepared = stated_rows(odd_data, "survey_prepare")
     points, assigned = matrix_of(prepared, SUBTYPE_FEATURES), workspace.read("response_clusters")
     label_of = dict(assigned.collect())
     labels = np.array([label_of[row["response_id"]] for row in prepared])
     assert_good_clustering(points, labels)
-    for label, profile in profiles.items():
+    for label, profile in by_key(profiles, "cluster").items():
         own = points[labels == label]
         assert (profile["size"], profile["centre"]) == (len(own), pytest.approx(own.mean(axis=0)))
         assert profile["inertia"] == pytest.approx(len(own) * own.var(axis=0).sum())
         totals = matrix_of(prepared, ["phq9_total"])[labels == label]
         assert profile["phq9_mean"] == pytest.approx(totals.mean())
-    assert workspace.read("cluster_profiles").count() == workspace.read("cluster_centres").count() == 3
+    assert workspace.read("cluster_profiles").count() == 3
+    assert workspace.read("cluster_centres").count() == 3
 
     curve = sorted(workspace.read("inertia_curve").collect())
     inertia = np.array([row.inertia for row in curve])
@@ -88,9 +89,11 @@ def test_fewer_distinct_points_than_clusters(spark):
 def test_labels_are_merged_into_the_stored_table(spark, odd_data, workspace):
     jobs.survey_cluster_writeback(spark, odd_data, workspace.folder.path)
     stored = workspace.read("prepared_survey")
-    assert_same_rows(rows_of(stored.drop("optimized_cluster")), stated_rows(odd_data, "survey_prepare"))
+    other_columns = rows_of(stored.drop("optimized_cluster"))
+    assert_same_rows(other_columns, stated_rows(odd_data, "survey_prepare"))
     rows = rows_of(stored)
-    assert_good_clustering(matrix_of(rows, SYMPTOMS, True), [row["optimized_cluster"] for row in rows])
+    labels = [row["optimized_cluster"] for row in rows]
+    assert_good_clustering(matrix_of(rows, SYMPTOMS, True), labels)
     assert_same_rows(rows_of(merge_cluster_labels(workspace)), rows)
     assert workspace.read("cluster_map").count() == len(rows)
 
@@ -111,6 +114,11 @@ def test_post_cluster_jobs_agree_with_each_other(spark, odd_data):
     leading = jobs.cluster_top_terms(spark, odd_data).collect()
     assert {(row.cluster, row.term): row.occurrences for row in leading} == terms
 
+    mapped = rows_of(jobs.posts_cluster_map(spark, odd_data))
+    assert {row["post_id"]: row["optimized_cluster"] for row in mapped} == label_of
+    variances = np.linalg.eigvalsh(points.T @ points / len(points))[::-1]
+    assert matrix_of(mapped, ["pc1", "pc2"]).var(axis=0) == pytest.approx(variances[:2])
+
     indices = jobs.cluster_quality_indices(spark, odd_data).where("clustering = 'posts'").first()
     assert indices[1:] == pytest.approx(quality_by_hand(points, labels))
 
@@ -133,7 +141,8 @@ def test_quality_indices(spark, anchors, tolerance):
     points[:800], labels[:800] = points[0], labels[0]
     rows = [(*point, label) for point, label in zip(points.tolist(), labels.tolist())]
     table = literal_table(spark, rows, "x double, y double, label int")
-    found, expected = cluster_quality(table, ["x", "y"], "label", anchors), quality_by_hand(points, labels)
+    found = cluster_quality(table, ["x", "y"], "label", anchors)
+    expected = quality_by_hand(points, labels)
     assert found[:2] == pytest.approx(expected[:2], abs=tolerance)
     assert found[2:] == pytest.approx(expected[2:])
     assert cluster_quality(table.where("label = 7"), ["x", "y"], "label") == (1, None, None, None)

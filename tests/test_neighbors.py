@@ -23,8 +23,9 @@ def distance_ratios(found, key, ids, distances):
         nearest = np.sort(np.delete(distances[own], own))[:5]
         assert [row["neighbor_rank"] for row in rows] == list(range(1, len(nearest) + 1))
         assert len(set(neighbors) - {own}) == len(nearest)
-        assert [row["distance"] for row in rows] == pytest.approx(distances[own, neighbors], abs=1e-9)
-        ratios += list((distances[own, neighbors] + 1e-12) / (nearest + 1e-12))
+        actual = distances[own, neighbors]
+        assert [row["distance"] for row in rows] == pytest.approx(actual, abs=1e-9)
+        ratios += list((actual + 1e-12) / (nearest + 1e-12))
     return np.array(ratios)
 
 
@@ -42,7 +43,8 @@ def test_exact_neighbors(spark, crowded, count, cell_rows):
     rows = [(number, *point) for number, point in enumerate(crowded[:count].tolist())]
     table = literal_table(spark, rows, "id bigint, x double, y double, z double")
     found = rows_of(exact_neighbors(table, "id", ["x", "y", "z"], cell_rows=cell_rows))
-    assert np.allclose(distance_ratios(found, "id", range(count), all_distances(crowded[:count])), 1)
+    ratios = distance_ratios(found, "id", range(count), all_distances(crowded[:count]))
+    assert np.allclose(ratios, 1)
 
 
 def test_equal_points_are_spread_over_the_cells():
@@ -94,7 +96,7 @@ def test_synthetic_posts_lie_between_neighbors(spark, odd_data):
 def test_each_set_is_balanced_from_its_own_rows(spark, crowded, monkeypatch, broadcast_vectors):
     monkeypatch.setattr("moodmill.operators.oversampling.BROADCAST_VECTORS", broadcast_vectors)
     table = vector_table(spark, crowded[:40], [1] * 20 + [0] * 20)
-    sets = "array_compact(array(if(id >= 17, 0, NULL), if(id < 22, 1, NULL), if(id >= 19, 2, NULL)))"
+    sets = "filter(array(0, 1, 2), number -> array(id >= 17, id < 22, id >= 19)[number])"
     rows = rows_of(synthesize(table, "id", "label", 3, sets, n_sets=4))
     assert Counter((row["set"], row["label"]) for row in rows) == {(0, 1): 17, (1, 0): 18}
     for row in rows:

@@ -53,7 +53,8 @@ def test_running_totals(table, rows, hot_rows):
 @BOTH_PATHS
 @pytest.mark.parametrize("span", [1, 3, 30])
 def test_moving_mean(table, rows, hot_rows, span):
-    found = by_key(moving_mean(table, ["key"], [F.desc("day"), "id"], "value", span, hot_rows), "id")
+    smoothed = moving_mean(table, ["key"], [F.desc("day"), "id"], "value", span, hot_rows)
+    found = by_key(smoothed, "id")
     assert len(found) == len(rows)
     for group in in_groups(rows):
         for position, row in enumerate(group, start=1):

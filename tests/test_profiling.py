@@ -38,7 +38,8 @@ def test_quantiles_interpolate_linearly(spark):
 def test_a_constant_column_has_no_scale_correlation_or_slope(spark):
     table = spark.range(7).selectExpr("0.1D AS x", "double(id) AS y")
     scaled = np.array(standardize(table, ["x", "y"]).select("x_scaled", "y_scaled").collect())
-    assert (scaled.mean(axis=0), scaled.std(axis=0)) == (pytest.approx([0, 0]), pytest.approx([0, 1]))
+    assert scaled.mean(axis=0) == pytest.approx([0, 0])
+    assert scaled.std(axis=0) == pytest.approx([0, 1])
     defined = correlation_matrix(table, ["x", "y"]).dropna()
     assert defined.collect() == [("y", "y", 1.0)]
     assert {row.fitted for row in line_of_best_fit(table, "x", "y").collect()} == {3.0}
@@ -87,7 +88,8 @@ def test_null_counts(spark, odd_data):
 def test_estimated_percentiles_keep_their_rank_error(spark, medium_data):
     responses = pq.read_table(f"{medium_data}/survey_responses.parquet").to_pandas()
     measures = dict(responses.items(), raw_total=responses[list(ITEMS)].sum(axis=1))
-    measures["text_length"] = pq.read_table(f"{medium_data}/posts.parquet").to_pandas().text.str.len()
+    posts = pq.read_table(f"{medium_data}/posts.parquet").to_pandas()
+    measures["text_length"] = posts.text.str.len()
     estimates = jobs.source_quantiles_approx(spark, medium_data).collect()
     assert len(estimates) == 43 * 4
     for measure, percentile, n_values, estimate in estimates:
@@ -100,8 +102,8 @@ def test_estimated_percentiles_keep_their_rank_error(spark, medium_data):
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 def test_estimated_daily_users(spark, request, data):
     data_dir, days = request.getfixturevalue(data), defaultdict(list)
-    responses = pq.read_table(f"{data_dir}/survey_responses.parquet", columns=["phq_day", "user_id"])
-    for response in responses.to_pylist():
+    responses = pq.read_table(f"{data_dir}/survey_responses.parquet")
+    for response in responses.select(["phq_day", "user_id"]).to_pylist():
         days[response["phq_day"]].append(response["user_id"])
     estimates = by_key(jobs.daily_users_approx(spark, data_dir), "phq_day")
     assert estimates.keys() == days.keys() - {None}
@@ -117,14 +119,15 @@ def test_frequent_terms_of_the_posts(spark, medium_data):
     reported = rows_of(jobs.frequent_terms_approx(spark, medium_data))
     for label, counts in exact.items():
         own, total = [row for row in reported if row["class_label"] == label], counts.total()
-        assert {term for term, n in counts.items() if n >= 0.001 * total} <= {r["term"] for r in own}
+        frequent = {term for term, count in counts.items() if count >= 0.001 * total}
+        assert frequent <= {row["term"] for row in own}
         for row in own:
             assert row["class_terms"] == total and counts[row["term"]] >= 0.0005 * total
             assert abs(row["occurrences"] - counts[row["term"]]) <= 0.0002 * total
 
 
 def test_frequent_terms_stand_out_of_a_tail_that_overflows_the_sketch(spark):
-    term = "CASE WHEN id % 1000 = 0 THEN 'frequent' WHEN id % 2500 = 1 THEN 'rare' ELSE string(id) END"
+    term = "if(id % 1000 = 0, 'frequent', if(id % 2500 = 1, 'rare', string(id)))"
     documents = spark.range(500_000).selectExpr("0 AS key", f"array({term}) AS terms")
     (found,) = rows_of(frequent_terms(documents, "terms", "key", 0.001))
     assert (found["term"], found["occurrences"]) == ("frequent", pytest.approx(500, abs=100))

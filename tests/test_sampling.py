@@ -48,8 +48,9 @@ def test_roles_are_exact_shuffled_and_independent_of_the_layout(spark):
 
 
 def test_a_sample_is_spread_over_the_whole_table(spark):
-    drawn = sorted(by_key(sample_rows(spark.range(20_000), "id", 1000), "id"))
-    assert drawn == sorted(by_key(sample_rows(spark.range(20_000).repartition(7), "id", 1000), "id"))
+    table = spark.range(20_000)
+    drawn = sorted(by_key(sample_rows(table, "id", 1000), "id"))
+    assert drawn == sorted(by_key(sample_rows(table.repartition(7), "id", 1000), "id"))
     assert np.bincount(np.array(drawn) // 5000) == pytest.approx([250] * 4, abs=50)
     assert len(drawn) == 1000 and sample_rows(spark.range(3), "id", 1000).count() == 3
 
@@ -74,8 +75,10 @@ def test_rows_repeat_as_often_as_their_copies(spark):
 
 
 def test_split_jobs_cover_the_prepared_rows(spark, odd_data):
-    labels = {row["post_id"]: row["class_label"] for row in stated_rows(odd_data, "described_posts")}
-    totals = {row["response_id"]: row["phq9_total"] for row in stated_rows(odd_data, "scored_responses")}
+    posts = stated_rows(odd_data, "described_posts")
+    responses = stated_rows(odd_data, "scored_responses")
+    labels = {row["post_id"]: row["class_label"] for row in posts}
+    totals = {row["response_id"]: row["phq9_total"] for row in responses}
     for job in (jobs.posts_stratified_holdout, jobs.posts_stratified_folds):
         assert sorted(row[:2] for row in job(spark, odd_data).collect()) == sorted(labels.items())
 

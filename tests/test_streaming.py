@@ -70,7 +70,7 @@ def test_the_newest_upload_of_a_name_replaces_the_others(spark, tmp_path, worksp
     # Made-up uploads; each record names its upload.
     batches = [
         [upload(1, "a", 2, "one", "one more"), upload(2, "b", 2, "two"), upload(9, "a", 1, "nine")],
-        [upload(3, "a", 3, "three,x,surplus", "three"), upload(4, "b", 3), upload(5, "A", 1, "five")],
+        [upload(3, "a", 3, "three,x,surplus", "three"), upload(4, "b", 3), upload(5, "A", 1, "5")],
         [upload(6, "b", 1, "six"), upload(0, "a", 3, "zero"), upload(7, "A", 1, "seven")],
     ]
     publish = Workspace.publish
@@ -83,7 +83,7 @@ def test_the_newest_upload_of_a_name_replaces_the_others(spark, tmp_path, worksp
     for part, uploads in enumerate(batches):
         write_part(tmp_path, "post_exports", uploads, part)
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for"):
                 patch.setattr(Workspace, "publish", stop_before_the_last_write)
                 jobs.stream_export_upsert(spark, str(tmp_path), workspace.folder.path)
         result = jobs.stream_export_upsert(spark, str(tmp_path), workspace.folder.path)
@@ -94,7 +94,8 @@ def test_the_newest_upload_of_a_name_replaces_the_others(spark, tmp_path, worksp
 
 def test_upserts_survive_compaction_and_reopening(spark, workspace):
     schema, expected = "key int, value int", {}
-    changes = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [], 3: [5]}, {2: [6, 7]}, {3: []}, {1: [8], 2: []}]
+    changes = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [], 3: [5]}]
+    changes += [{2: [6, 7]}, {3: []}, {1: [8], 2: []}]
     for batch_id, change in enumerate(changes):
         table = UpsertTable(workspace, "table", schema, "key", parts_before_compaction=3)
         rows = literal_table(spark, [(k, v) for k in change for v in change[k]], schema)

@@ -93,7 +93,8 @@ def test_lexicon_scores_of_an_uncleaned_sentence(spark):
 def test_longest_match_is_the_first_of_all_cuts(spark, overlapping, broadcast_rows):
     frequencies, texts = overlapping
     segmenter = segmenter_for(spark, frequencies, broadcast_rows)
-    cut = segmenter.longest_match(texts_table(spark, [*texts, "latin"]), "post_id", "text", "tokens")
+    posts = texts_table(spark, [*texts, "latin"])
+    cut = segmenter.longest_match(posts, "post_id", "text", "tokens")
     found = {row["text"]: row["tokens"] for row in rows_of(cut)}
     assert found.pop("latin") is None
     for text in texts:

@@ -62,17 +62,18 @@ def value_by_hand(header, record, name):
 def as_uploads(contents):
     arrival = datetime(2024, 1, 1)
     return [
-        {"file_id": number, "file_name": f"{number}.csv", "uploaded_at": arrival, "content": content}
-        for number, content in enumerate(contents)
+        {"file_id": n, "file_name": f"{n}.csv", "uploaded_at": arrival, "content": content}
+        for n, content in enumerate(contents)
     ]
 
 
 @pytest.fixture(scope="module")
 def post_files():
     draw = random.Random(6)
-    starts = [b"text,class\n", b'\xef\xbb\xbf"text",class,text\r\n', b"\n\n,class,text\n", b"text\n", b""]
-    pieces = [b",", b",", b'"', b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", b"\\", b" ", b"NA", b"-1"]
-    pieces += [b"2.5", b"word", "雨 \x85".encode()]
+    starts = [b"text,class\n", b'\xef\xbb\xbf"text",class,text\r\n', b"\n\n,class,text\n"]
+    starts += [b"text\n", b""]
+    pieces = [b",", b",", b'"', b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", b"\\", b" "]
+    pieces += [b"NA", b"-1", b"2.5", b"word", "雨 \x85".encode()]
     soups = [
         draw.choice(starts) + b"".join(draw.choices(pieces + extra, k=draw.randrange(30)))
         for extra in ([], [], [b"\xe9"], [b"\xed\xa0\x80"])
@@ -144,7 +145,7 @@ def test_schema_report(spark, uploads, files_by_hand):
     for (source, name), files in columns.items():
         values = sum(files, [])
         known = [value for value in values if value is not None]
-        fitting = (k for k, pattern in kinds.items() if all(re.fullmatch(pattern, v) for v in known))
+        fitting = (k for k in kinds if all(re.fullmatch(kinds[k], v) for v in known))
         expected.append(
             {
                 "source": source,
