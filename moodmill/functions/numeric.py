@@ -63,5 +63,5 @@ def whole_part(column: str) -> Column:
 
 def mean_std_text(mean: str, std: str) -> Column:
     """Write a mean and its deviation like ``0.7512 ± 0.0130``; null without a mean."""
-    mean, std = quote(mean), quote(std)
-    return F.expr(f"if({mean} IS NULL, NULL, format_string('%.4f ± %.4f', {mean}, {std}))")
+    mean, std = (f"format_number({quote(name)}, '0.0000')" for name in (mean, std))
+    return F.expr(f"concat({mean}, ' ± ', {std})")

@@ -47,7 +47,7 @@ def describe(values: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> D
         return F.expr(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
 
     return (
-        ranked.join(totals, "measure")
+        join_lookup(ranked, totals, ["measure"])
         .groupBy("measure", "n_values", "mean")
         .agg(
             F.expr("count(*) AS n_distinct"),

@@ -104,12 +104,13 @@ def bootstrap_copies(df: DataFrame, key: str, label: str, seed: int = DEFAULT_SE
     draws = (
         df.sparkSession.range(negatives)
         .groupBy(random_position("id", positives, "bootstrap", seed).alias("position"))
-        .agg(F.expr("int(count(*)) AS _drawn"))
+        .agg(F.expr("int(count(*)) AS copies"))
     )
-    numbered = shuffle_positions(df.where(f"{label} = 1").select(key), key, seed=seed)
-    drawn = numbered.join(draws, "position").select(key, "_drawn")
-    copies = F.expr(f"if({label} = 1, coalesce(_drawn, 0), 1)")
-    return df.join(drawn, key, "left").withColumn("copies", copies).drop("_drawn")
+    # Only the keys are numbered, and only the positive rows are shuffled to meet their draws.
+    rare, others = df.where(f"{label} = 1"), df.where(f"NOT {label} <=> 1")
+    drawn = shuffle_positions(rare.select(key), key, seed=seed).join(draws, "position")
+    resampled = rare.join(drawn.select(key, "copies"), key, "left").fillna(0, "copies")
+    return others.withColumn("copies", F.lit(1)).unionByName(resampled)
 
 
 def repeat_rows(df: DataFrame, copies: str, batch: int = 1000) -> DataFrame:

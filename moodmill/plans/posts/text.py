@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import lexicons
 from moodmill.functions.text import (
+    CHINESE,
     english_tokens,
     has_chinese,
     keyword_count,
@@ -116,19 +117,15 @@ def posts_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_segment_chinese(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut Chinese posts into their most probable words, where longest match can go wrong."""
-    scrubbed = (
+    # The check comes again after scrubbing: a link can take all Chinese characters with it.
+    chinese = (
         read_posts(spark, data_dir)
         .where(has_chinese("text"))
         .select("post_id", scrub("text").alias("scrubbed_text"))
+        .where(F.col("scrubbed_text").rlike(f"[{CHINESE}]"))
     )
-    # A link can take all Chinese characters of a post with it.
-    still_chinese = "exists(tokens, token -> octet_length(token) > length(token))"
-    return (
-        read_segmenter(spark, data_dir)
-        .most_probable(scrubbed, "post_id", "scrubbed_text")
-        .where(still_chinese)
-        .select("post_id", "tokens", "log_probability")
-    )
+    segmented = read_segmenter(spark, data_dir).most_probable(chinese, "post_id", "scrubbed_text")
+    return segmented.drop("scrubbed_text")
 
 
 def posts_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:

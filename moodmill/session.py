@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import math
 import tempfile
 import threading
@@ -14,11 +13,9 @@ from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from moodmill.sources.folders import Folder
-
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -69,14 +66,16 @@ def ship_library(spark: SparkSession) -> None:
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
-        package, archive = Path(__file__).parent, io.BytesIO()
+        package = Path(__file__).parent
         # A package that is not a folder was itself submitted as an archive, and is there already.
         if package.is_dir():
-            with zipfile.ZipFile(archive, "w") as zipped:
+            # Spark serves added files to the executors itself, from its own staging folder.
+            archive = Path(SparkFiles.getRootDirectory(), "library", f"{uuid.uuid4().hex}.zip")
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "x") as zipped:
                 for source in package.rglob("*.py"):
                     zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            folder, name = Folder(spark, shared_folder(spark)), f"moodmill-{uuid.uuid4().hex}.zip"
-            spark.sparkContext.addPyFile(folder.write_bytes(name, archive.getvalue()))
+            spark.sparkContext.addPyFile(str(archive))
         _shipped_to.add(spark.sparkContext)
 
 
