@@ -64,6 +64,17 @@ def test_approximate_neighbors_stay_within_their_set(spark, crowded):
         assert (distance_ratios(own, "id", ids, all_distances(crowded[ids])) <= 1.1).mean() >= 0.9
 
 
+def test_last_digit_noise_does_not_decide_ties(spark):
+    draw = np.random.default_rng(16)
+    lattice = draw.integers(1, 5, (200, 3)) / 3
+
+    def neighbors(points):
+        found = approximate_neighbors(vector_table(spark, points, [0] * 200), "id", 3)
+        return sorted(found.collect())
+
+    assert neighbors(lattice) == neighbors(lattice * (1 + 2e-16 * draw.integers(2, size=(200, 3))))
+
+
 def test_neighbors_of_the_rare_posts(spark, medium_data):
     rare = [row for row in stated_rows(medium_data, "posts_feature_vectors") if row["class_label"]]
     ids, vectors = [row["post_id"] for row in rare], dense(rare, rare[0]["dimensions"])
