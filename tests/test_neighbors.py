@@ -38,8 +38,12 @@ def crowded():
     return points
 
 
-@pytest.mark.parametrize("count, cell_rows", [(900, 40), (300, 3), (4, 40), (1, 40), (0, 40)])
-def test_exact_neighbors(spark, crowded, count, cell_rows):
+@pytest.mark.parametrize(
+    "count, cell_rows, max_depth",
+    [(900, 40, 16), (900, 20, 2), (300, 3, 16), (4, 40, 16), (1, 40, 16), (0, 40, 16)],
+)
+def test_exact_neighbors(spark, crowded, monkeypatch, count, cell_rows, max_depth):
+    monkeypatch.setattr("moodmill.operators.neighbors.MAX_DEPTH", max_depth)
     rows = [(number, *point) for number, point in enumerate(crowded[:count].tolist())]
     table = literal_table(spark, rows, "id bigint, x double, y double, z double")
     found = rows_of(exact_neighbors(table, "id", ["x", "y", "z"], cell_rows=cell_rows))
@@ -64,6 +68,14 @@ def test_approximate_neighbors_stay_within_their_set(spark, crowded):
         assert (distance_ratios(own, "id", ids, all_distances(crowded[ids])) <= 1.1).mean() >= 0.9
 
 
+def test_oversized_cells_still_give_every_row_its_neighbors(spark, crowded, monkeypatch):
+    monkeypatch.setattr("moodmill.operators.neighbors.MAX_DEPTH", 1)
+    monkeypatch.setattr("moodmill.operators.neighbors.MAX_CELL_VECTORS", 300)
+    table = vector_table(spark, crowded, [0] * len(crowded))
+    found = rows_of(approximate_neighbors(table, "id", 3, cell_rows=60))
+    assert np.median(distance_ratios(found, "id", range(900), all_distances(crowded))) <= 1.1
+
+
 def test_last_digit_noise_does_not_decide_ties(spark):
     draw = np.random.default_rng(16)
     lattice = draw.integers(1, 5, (200, 3)) / 3
