@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from moodmill import jobs
+from moodmill.plans.labels import in_chinese
 from moodmill.session import build_session
 from moodmill.sources.workspace import Workspace
 
@@ -26,6 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", nargs="?", help="folder in which tables are published")
     parser.add_argument("--master", help="Spark master, unless the Spark settings name one")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    parser.add_argument("--chinese", action="store_true", help="print Chinese display labels")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -37,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, options.data_dir)
         if options.output_dir:
             result = Workspace(spark, options.output_dir).publish(options.job, result)
-    result.show(options.show, truncate=40)
+    (in_chinese(result) if options.chinese else result).show(options.show, truncate=40)
 
 
 if __name__ == "__main__":

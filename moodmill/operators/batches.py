@@ -33,6 +33,13 @@ def list_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(pc.list_parent_indices(column)), np.asarray(pc.list_flatten(column))
 
 
+def positions_by_value(numbers: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions at which each whole number occurs."""
+    order = np.argsort(numbers, kind="stable")
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 @dataclass
 class SparseRows:
     """Sparse vectors laid end to end; ``counts`` says how many entries each row has."""

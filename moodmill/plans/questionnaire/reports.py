@@ -15,6 +15,7 @@ from moodmill.operators.moments import cooccurrence_matrix, correlation_matrix
 from moodmill.operators.ordering import moving_mean
 from moodmill.operators.profiling import add_share
 from moodmill.operators.staging import materialize
+from moodmill.plans.labels import SEX_LABELS
 from moodmill.plans.questionnaire.preparation import MAX_TOTAL, SEVERITY_LEVELS, scored_responses
 from moodmill.sources.schemas import ITEMS
 
@@ -22,9 +23,6 @@ from moodmill.sources.schemas import ITEMS
 DISPLAY_EDGES = (4, 9, 14, 19)
 DISPLAY_BANDS = ("none", "mild", "moderate", "moderately_severe", "severe")
 
-# Chinese display labels of the recorded sexes.
-SEX_LABELS = {"female": "女性", "male": "男性", "transgender": "跨性别"}
-
 TREND_SPAN = 30
 
 

@@ -78,12 +78,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share one header and one encoding.
 
-    The encoding is detected and the types are inferred unless they are given; each costs a
-    scan. Files that differ from each other belong in ``moodmill.sources.csv_uploads``.
+    Without a schema every column is text. Unless the encoding is given, a scan detects it.
+    Files that differ from each other belong in ``moodmill.sources.csv_uploads``.
     """
-    return spark.read.options(**CSV_DIALECT).csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        encoding=encoding or detect_encoding(spark, path),
-    )
+    encoding = encoding or detect_encoding(spark, path)
+    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, encoding=encoding)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from moodmill import jobs
-from moodmill.operators.neighbors import JITTER, Cells, approximate_neighbors, exact_neighbors
+from moodmill.operators.cells import JITTER, Cells
+from moodmill.operators.neighbors import approximate_neighbors, exact_neighbors
 from moodmill.operators.oversampling import synthesize
 from moodmill.operators.staging import literal_table
 from tests.support import all_distances, by_key, dense, rows_of, stated_rows, vector_table
@@ -43,7 +44,7 @@ def crowded():
     [(900, 40, 16), (900, 20, 2), (300, 3, 16), (4, 40, 16), (1, 40, 16), (0, 40, 16)],
 )
 def test_exact_neighbors(spark, crowded, monkeypatch, count, cell_rows, max_depth):
-    monkeypatch.setattr("moodmill.operators.neighbors.MAX_DEPTH", max_depth)
+    monkeypatch.setattr("moodmill.operators.cells.MAX_DEPTH", max_depth)
     rows = [(number, *point) for number, point in enumerate(crowded[:count].tolist())]
     table = literal_table(spark, rows, "id bigint, x double, y double, z double")
     found = rows_of(exact_neighbors(table, "id", ["x", "y", "z"], cell_rows=cell_rows))
@@ -69,7 +70,7 @@ def test_approximate_neighbors_stay_within_their_set(spark, crowded):
 
 
 def test_oversized_cells_still_give_every_row_its_neighbors(spark, crowded, monkeypatch):
-    monkeypatch.setattr("moodmill.operators.neighbors.MAX_DEPTH", 1)
+    monkeypatch.setattr("moodmill.operators.cells.MAX_DEPTH", 1)
     monkeypatch.setattr("moodmill.operators.neighbors.MAX_CELL_VECTORS", 300)
     table = vector_table(spark, crowded, [0] * len(crowded))
     found = rows_of(approximate_neighbors(table, "id", 3, cell_rows=60))

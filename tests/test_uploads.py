@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from moodmill import jobs
+from moodmill.plans.uploads.first_load import import_csv
 from moodmill.plans.uploads.ingest import post_records
 from moodmill.sources.csv_uploads import read_upload_folder
 from moodmill.sources.tables import read_csv
@@ -184,3 +185,14 @@ def test_files_on_disk_are_read_in_either_encoding(spark, tmp_path, encoding):
     as_upload = post_records(read_upload_folder(spark, str(tmp_path))).select("text", "class")
     expected = [('café\n"au" lait', "x")]
     assert read_csv(spark, str(tmp_path)).collect() == as_upload.collect() == expected
+
+
+def test_a_study_can_start_from_csv_files(spark, tmp_path):
+    lines = [",user_id,phq1,phq2,phq3,phq4,phq5,phq6,phq7,phq8,sex,phq.day,time"]
+    lines += ["0,7,3,3,3,3,3,3,3,NA,male,2.0,2024-01-02 03:04:05", "1,7,1,1,1,1,1,1,1,2,male,-1,"]
+    (tmp_path / "check-ins.csv").write_text("\n".join(lines))
+    imported = import_csv(spark, str(tmp_path / "check-ins.csv"), str(tmp_path), "survey_responses")
+    in_order = imported.orderBy("response_id").select("answer_time", "phq9")
+    assert in_order.collect() == [(datetime(2024, 1, 2, 3, 4, 5), None), (None, None)]
+    days = jobs.daily_trend(spark, str(tmp_path)).select("phq_day", "total_mean")
+    assert sorted(days.collect()) == [(-1, 9), (2, 23)]
