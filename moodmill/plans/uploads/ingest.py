@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.staging import spread
 from moodmill.sources.csv_uploads import read_records, split_files
 from moodmill.sources.schemas import CHECK_IN_FIELDS, DAILY_QUESTIONS, POST_FIELDS
 from moodmill.sources.tables import read_table
@@ -20,11 +19,6 @@ from moodmill.sources.workspace import Workspace
 NUMERIC_INPUTS = ("age", "happiness_score", "phq_day", *DAILY_QUESTIONS)
 
 
-def read_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of uploads, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, name), "file_id")
-
-
 def check_in_records(uploads: DataFrame, schema: Mapping[str, str] = CHECK_IN_FIELDS) -> DataFrame:
     """Typed records of questionnaire files, which write ``phq.day`` for ``phq_day`` and so on."""
     names = "transform(header, name -> if(name = 'time', 'answer_time', replace(name, '.', '_')))"
@@ -60,7 +54,7 @@ def survey_csv_ingest(
 
     A value that does not fit its declared type becomes null and counts in ``bad_fields``.
     """
-    records = check_in_records(read_uploads(spark, data_dir, "survey_exports"))
+    records = check_in_records(read_table(spark, data_dir, "survey_exports"))
     columns = [*CHECK_IN_FIELDS, "bad_fields"]
     return load_records(records, columns, "uploaded_responses", Workspace(spark, output_dir))
 
@@ -69,7 +63,7 @@ def posts_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all post uploads as ``uploaded_posts``, each file in its own encoding."""
-    records = post_records(read_uploads(spark, data_dir, "post_exports"))
+    records = post_records(read_table(spark, data_dir, "post_exports"))
     columns = ["encoding", *POST_FIELDS]
     return load_records(records, columns, "uploaded_posts", Workspace(spark, output_dir))
 
@@ -84,7 +78,7 @@ def export_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ", ".join(f"coalesce(double({name}), 0D)" for name in schema)
     n_absent = "size(filter(positions, position -> position = 0))"
     return (
-        check_in_records(read_uploads(spark, data_dir, "survey_exports"), schema)
+        check_in_records(read_table(spark, data_dir, "survey_exports"), schema)
         .where("NOT overlong")
         .selectExpr(
             "file_id",

@@ -15,17 +15,17 @@ from moodmill.sources.tables import read_table
 SCORE_PREFIXES = ("phq", "Q")
 
 
-def all_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split files of both upload tables, told apart by ``source``."""
+def all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both upload tables as one, told apart by ``source``."""
     check_ins = read_table(spark, data_dir, "survey_exports").selectExpr("'survey' AS source", "*")
     posts = read_table(spark, data_dir, "post_exports").selectExpr("'posts' AS source", "*")
-    return split_files(spread(check_ins.unionByName(posts), "file_id"))
+    return check_ins.unionByName(posts)
 
 
 def export_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each file's encoding, its width, and how many records are too short or too long."""
     return (
-        all_files(spark, data_dir)
+        split_files(spread(all_uploads(spark, data_dir), "file_id"))
         .withColumns({"header_fields": F.size("header"), "widths": field_counts()})
         .selectExpr(
             *("source", "file_id", "encoding", "has_bom", "header_fields"),
@@ -44,7 +44,7 @@ def export_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     names = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL))"
     has_prefix = " OR ".join(f"startswith(column_name, '{prefix}')" for prefix in SCORE_PREFIXES)
     return (
-        split_records(all_files(spark, data_dir), "source", f"{names} AS names")
+        split_records(split_files(all_uploads(spark, data_dir)), "source", f"{names} AS names")
         .where("NOT overlong")
         .selectExpr("*", "inline(arrays_zip(names, fields)) AS (column_name, text)")
         .where("column_name IS NOT NULL")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.fields import read_values
 from moodmill.functions.sql import added, literal, literals, quote
+from moodmill.operators.staging import spread
 
 # Field contents that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
@@ -71,15 +72,15 @@ def split_records(files: DataFrame, *columns: str) -> DataFrame:
     """One row per record of ``split_files``, with the given per-file SQL ``columns``.
 
     Adds ``record_no`` (0 for the header), the ``record`` as written, its ``fields``, and
-    ``overlong``, which says that it has more fields than the header.
+    ``overlong``, which says that it has more fields than the header. Records rather than files
+    are spread over the cores, since one file may hold a large share of them.
     """
     # A later filter that got pushed below the splitting would repeat it. The generators stop
     # such filters, and a width that cannot be null keeps Spark from inferring one.
     per_file = files.selectExpr(*columns, "coalesce(size(header), 0) AS _header_fields", "records")
+    records = per_file.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
     return (
-        per_file.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
-        .drop("records")
-        .where("record IS NOT NULL")
+        spread(records.where("record IS NOT NULL").drop("records"), "record_no", "record")
         .selectExpr("*", f"explode(array({_fields('record')})) AS fields")
         .withColumns(
             {

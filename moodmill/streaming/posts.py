@@ -82,7 +82,7 @@ def keep_uploads_merged(
             .where("stored IS NULL OR struct(uploaded_at, file_id) > stored")
             .drop("stored")
         )
-        records = post_records(spread(batch, "file_id").join(winners, "file_id", "left_semi"))
+        records = post_records(materialize(batch.join(winners, "file_id", "left_semi")))
         kept = records.where("NOT overlong").select(*posts.read().columns)
         writes = [
             partial(posts.upsert, batch_id, kept, cleared=winners),

@@ -86,6 +86,12 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert set(labelled.collect()) == {(0.0, 0), (1.0, 1)}
 
 
+def test_one_far_outlier_among_many_points_gets_its_own_cluster(spark):
+    table = spark.range(60_000).selectExpr("if(id = 12345, 1e5, id % 2 * 10 + id / 6e4) AS x")
+    centres = fit_kmeans(table, ["x"], 3, starts=5)[3].centres
+    assert centres.ravel() == pytest.approx([0.5, 10.5, 1e5], abs=0.01)
+
+
 def test_labels_are_merged_into_the_stored_table(spark, odd_data, workspace):
     jobs.survey_cluster_writeback(spark, odd_data, workspace.folder.path)
     stored = workspace.read("prepared_survey")

@@ -55,9 +55,12 @@ def test_only_chinese_posts_reach_python_and_only_once(plan_of):
     assert plan_of("posts_segment_chinese").count(") ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("name", ["export_numeric_features", "export_schema_report"])
-def test_uploads_are_decoded_once(plan_of, name):
-    assert plan_of(name).count("ISO-8859-1") == 1
+@pytest.mark.parametrize(
+    "name, n_tables", [("export_numeric_features", 1), ("export_schema_report", 2)]
+)
+def test_each_upload_table_is_decoded_once(plan_of, name, n_tables):
+    plan = plan_of(name)
+    assert plan.count("ISO-8859-1") == plan.count("ReadSchema") == n_tables
 
 
 @pytest.mark.parametrize("name", ["minority_neighbors", "posts_apply_linear_model"])
