@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.sql import added, known, literal, quote
-from moodmill.operators.moments import fit_scales, product_sums
+from moodmill.operators.moments import product_sums
 from moodmill.operators.skew import join_lookup
 from moodmill.operators.staging import literal_table
 
@@ -72,9 +72,7 @@ def fill_by_regression(df: DataFrame, columns: Sequence[str], sweeps: int = 10)
     """
     if len(columns) > MAX_REGRESSION_COLUMNS:
         raise ValueError(f"At most {MAX_REGRESSION_COLUMNS} columns can be filled by regression.")
-    means = [scale.mean for scale in fit_scales(df, columns).values()]
-    centred = [f"coalesce({known(n)} - {literal(mean)}, 0D)" for n, mean in zip(columns, means)]
-    terms = [*centred, "1D"]
+    terms = [*(f"coalesce({known(name)}, 0D)" for name in columns), "1D"]
     pattern = added(f"if({known(name)} IS NULL, {1 << i}, 0)" for i, name in enumerate(columns))
     patterned = df.selectExpr("*", f"{pattern} AS _pattern")
 
@@ -89,10 +87,10 @@ def fill_by_regression(df: DataFrame, columns: Sequence[str], sweeps: int = 10)
     )
 
     filled = {}
-    for i, (name, mean) in enumerate(zip(columns, means)):
+    for i, name in enumerate(columns):
         summands = f"zip_with(_formula[{i}], _terms, (factor, x) -> factor * x)"
         estimate = f"aggregate({summands}, 0D, (sum, x) -> sum + x)"
-        filled[name] = F.expr(f"coalesce({known(name)}, {literal(mean)} + {estimate})")
+        filled[name] = F.expr(f"coalesce({known(name)}, {estimate})")
     return (
         patterned.join(F.broadcast(formulas), "_pattern")
         .selectExpr("*", f"array({', '.join(terms)}) AS _terms")
@@ -111,12 +109,15 @@ def _fit_formulas(products: np.ndarray, gaps: np.ndarray, sweeps: int) -> np.nda
         for column in np.argsort(gap_counts, kind="stable")
         if gaps[:, column].any() and not gaps[:, column].all()
     ]
+    for target in targets:
+        column_sums = products[~gaps[:, target], -1].sum(axis=0)
+        formulas[gaps[:, target], target, -1] = column_sums[target] / column_sums[-1]
     for target in targets * sweeps:
         answered, others = ~gaps[:, target], np.delete(np.arange(n_columns), target)
         sums = (formulas[answered] @ products[answered] @ formulas[answered].mT).sum(axis=0)
         means = sums[-1] / sums[-1, -1]
         covariance = sums / sums[-1, -1] - np.outer(means, means)
-        # The trace of a ridge keeps constant and duplicated columns solvable.
+        # A tiny ridge keeps constant and duplicated columns solvable.
         ridge = 1e-9 * np.eye(len(others))
         slopes = np.linalg.lstsq(
             covariance[np.ix_(others, others)] + ridge, covariance[others, target]

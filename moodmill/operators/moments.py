@@ -77,23 +77,29 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null wherever one of the two is constant, on the diagonal too.
     """
-    scales = fit_scales(df, columns)
-    sums = product_sums(apply_scales(df, scales, ""), [quote(name) for name in columns])
-    varying = f"array({literals(name for name in columns if scales[name].std)})"
-    return _matrix_cells(sums, columns).selectExpr(
-        "item_a",
-        "item_b",
-        f"""CASE WHEN size(array_except(array(item_a, item_b), {varying})) > 0 THEN NULL
-                 WHEN item_a = item_b THEN 1D
-                 ELSE greatest(-1D, least(1D, product / n_rows)) END AS correlation""",
+    # Measuring from any one row keeps the sums small, and exactly 0 for a constant column.
+    origin = df.select(*map(quote, columns)).first() or [0] * len(columns)
+    terms = [*(f"{quote(name)} - {literal(x)}" for name, x in zip(columns, origin)), "1"]
+
+    def scatter(i: str, j: str) -> str:
+        size = len(terms)
+        totals = (f"products[{place} * {size} + {size - 1}]" for place in (i, j))
+        return f"(products[{i} * {size} + {j}] - try_divide({' * '.join(totals)}, n_rows))"
+
+    ratio = f"try_divide({scatter('a', 'b')}, sqrt({scatter('a', 'a')} * {scatter('b', 'b')}))"
+    return (
+        _column_pairs(product_sums(df, terms), columns)
+        .selectExpr("item_a", "item_b", f"{ratio} AS correlation")
+        .withColumn("correlation", F.expr("correlation / greatest(1, abs(correlation))"))
     )
 
 
 def cooccurrence_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every ordered pair of columns, the number and share of rows where both exceed 0."""
     sums = product_sums(df, [f"if({known(name)} > 0, 1, 0)" for name in columns])
-    return _matrix_cells(sums, columns).selectExpr(
-        "item_a", "item_b", "bigint(product) AS n_both", "try_divide(product, n_rows) AS share"
+    both = f"products[a * {len(columns)} + b]"
+    return _column_pairs(sums, columns).selectExpr(
+        "item_a", "item_b", f"bigint({both}) AS n_both", f"try_divide({both}, n_rows) AS share"
     )
 
 
@@ -134,11 +140,8 @@ def line_of_best_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _matrix_cells(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names, size = f"array({literals(columns)})", len(columns)
-    return sums.selectExpr("n_rows", "posexplode(products) AS (cell, product)").selectExpr(
-        f"{names}[int(cell div {size})] AS item_a",
-        f"{names}[cell % {size}] AS item_b",
-        "product",
-        "n_rows",
-    )
+def _column_pairs(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat the one row of sums for each pair of column positions ``a`` and ``b``, with names."""
+    names = f"posexplode(array({literals(columns)}))"
+    rows = sums.selectExpr("*", f"{names} AS (a, item_a)")
+    return rows.selectExpr("*", f"{names} AS (b, item_b)")

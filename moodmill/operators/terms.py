@@ -11,11 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.operators.staging import literal_table
-
 SKETCH_SLOTS = 20_000
 SKETCH_MERGERS = 256
 
@@ -67,38 +65,33 @@ def frequent_terms(documents: DataFrame, terms: str, key: str, min_share: float)
     )
 
 
+def choose_vocabulary(documents: DataFrame, terms: str, size: int) -> DataFrame:
+    """The ``size`` terms with the most occurrences, ties by term, numbered in code-point order.
+
+    The inverse document frequency is smoothed: ``ln((1 + n) / (1 + doc_count)) + 1``.
+    MLlib's own estimators break ties arbitrarily and leave out the final 1.
+    """
+    chosen = term_counts(documents, terms).orderBy(F.desc("occurrences"), "term").limit(size)
+    return chosen.selectExpr(
+        "term",
+        "row_number() OVER (ORDER BY term) - 1 AS term_index",
+        "occurrences AS corpus_count",
+        "n_documents AS doc_count",
+        f"ln({1 + documents.count()} / (1 + n_documents)) + 1 AS idf",
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent terms of a corpus, in code-point order, with their statistics."""
+    """The terms of ``choose_vocabulary`` in order, with their inverse document frequencies."""
 
     terms: list[str]
-    corpus_counts: list[int]
-    doc_counts: list[int]
     idf: list[float]
 
     @classmethod
     def fit(cls, documents: DataFrame, terms: str, size: int) -> Vocabulary:
-        """Choose the ``size`` terms with the most occurrences, ties by term.
-
-        The inverse document frequency is smoothed: ``ln((1 + n) / (1 + doc_count)) + 1``.
-        MLlib's own estimators break ties arbitrarily and leave out the final 1.
-        """
-        n_documents = documents.count()
-        counts = term_counts(documents, terms)
-        chosen = sorted(counts.orderBy(F.desc("occurrences"), "term").limit(size).collect())
-        return cls(
-            [row.term for row in chosen],
-            [row.occurrences for row in chosen],
-            [row.n_documents for row in chosen],
-            [math.log((1 + n_documents) / (1 + row.n_documents)) + 1 for row in chosen],
-        )
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per term, numbered from 0 in ``term_index``."""
-        numbers = range(len(self.terms))
-        rows = zip(self.terms, numbers, self.corpus_counts, self.doc_counts, self.idf)
-        schema = "term string, term_index int, corpus_count bigint, doc_count bigint, idf double"
-        return literal_table(spark, rows, schema)
+        chosen = choose_vocabulary(documents, terms, size).toArrow().sort_by("term_index")
+        return cls(chosen["term"].to_pylist(), chosen["idf"].to_pylist())
 
     def weigh(self, documents: DataFrame, terms: str) -> DataFrame:
         """Add each document's TF-IDF vector of length 1, without a shuffle.

@@ -17,7 +17,7 @@ from moodmill.operators.columns import ensure_columns, first_present
 from moodmill.operators.imputation import fill_constant
 from moodmill.operators.moments import Scale, apply_scales, fit_scales, standardize
 from moodmill.operators.staging import literal_table, materialize
-from moodmill.operators.terms import Vocabulary
+from moodmill.operators.terms import Vocabulary, choose_vocabulary
 from moodmill.plans.posts.preparation import described_posts
 from moodmill.plans.posts.text import TEXT_STATISTICS
 
@@ -104,7 +104,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the 5,000 most frequent words and word pairs, with their inverse frequencies."""
     documents = with_terms(_documents(spark, data_dir))
-    return Vocabulary.fit(documents, "terms", VOCABULARY_SIZE).to_table(spark)
+    return choose_vocabulary(documents, "terms", VOCABULARY_SIZE)
 
 
 def vocabulary_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +120,12 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per post and vocabulary term in it; a post's squared weights sum to 1."""
     documents = with_terms(materialize(_documents(spark, data_dir)))
     vocabulary = Vocabulary.fit(documents, "terms", VOCABULARY_SIZE)
+    names = literal_table(spark, enumerate(vocabulary.terms), "term_index int, term string")
     entries = "arrays_zip(indices, term_counts, weights)"
     return (
         vocabulary.weigh(documents, "terms")
         .selectExpr("post_id", f"inline({entries}) AS (term_index, term_count, weight)")
-        .join(F.broadcast(vocabulary.to_table(spark)), "term_index")
+        .join(F.broadcast(names), "term_index")
         .select("post_id", "term", "term_count", "weight")
     )
 

@@ -8,6 +8,7 @@ from moodmill.operators.cluster_quality import cluster_quality
 from moodmill.operators.staging import literal_table
 from moodmill.plans.posts import clusters as post_clusters
 from moodmill.plans.questionnaire import clusters as response_clusters
+from moodmill.plans.questionnaire.preparation import scored_responses
 from moodmill.session import run_together
 
 SCHEMA = (
@@ -23,7 +24,7 @@ def cluster_quality_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def responses() -> tuple:
-        points = response_clusters.recluster(response_clusters.symptom_points(spark, data_dir))
+        points = response_clusters.recluster(scored_responses(spark, data_dir))
         features = response_clusters.STANDARD_FEATURES
         return "survey", *cluster_quality(points, features, "optimized_cluster")
 
