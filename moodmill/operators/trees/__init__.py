@@ -6,6 +6,7 @@ fit one model at a time, with one job per level of every boosted tree. Cross-val
 stacked model takes 72 ensembles, and text rows are 98% zeros. Here rows stay sparse, and all
 folds share the binned data and the boosting passes.
 
-All random draws are hashes of the row key and all sums are exact, so a fitted model does not
-depend on partitioning or on task retries.
+All random draws are hashes of the row key, and sums are exact up to many millions of rows, so a
+fitted model does not depend on partitioning or on task retries. Beyond that, only the choice
+between equally good splits can.
 """

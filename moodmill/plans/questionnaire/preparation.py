@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.numeric import any_above, band, missing_count
@@ -15,8 +13,6 @@ from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table
 from moodmill.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 PREPARED_TABLE = "prepared_survey"
 
 # Scoring rules of the nine-item depression questionnaire (PHQ-9).
@@ -47,10 +43,11 @@ def screen_responses(responses: DataFrame, item_means: DataFrame | None = None)
         filled = fill_by_group_mean(flagged, ITEMS, "sex", item_means, zero_without_key=True)
     else:
         filled = fill_constant(flagged, ITEMS)
+    too_high = " OR ".join(f"{item} > {MAX_ITEM}" for item in ITEMS)
     return filled.selectExpr(
         "*",
         f"""CASE WHEN missing_count >= {TOO_MANY_MISSING} THEN 'too_sparse'
-                 WHEN {" OR ".join(f"{item} > {MAX_ITEM}" for item in ITEMS)} THEN 'out_of_range'
+                 WHEN {too_high} THEN 'out_of_range'
                  ELSE 'accepted' END AS status""",
         f"{added(ITEMS)} AS phq9_total",
         f"{added(CORE_ITEMS)} AS core_symptoms_score",

@@ -1,7 +1,8 @@
-"""Spark session settings and the folder that all executors share."""
+"""The Spark session: its settings, its shared folder, its parallelism and its executors' code."""
 
 from __future__ import annotations
 
+import io
 import math
 import tempfile
 import threading
@@ -16,6 +17,8 @@ from weakref import WeakSet
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from moodmill.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -53,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="moodmill-")
     if not in_use:
@@ -66,16 +69,17 @@ def ship_library(spark: SparkSession) -> None:
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
-        package = Path(__file__).parent
+        package, name = Path(__file__).parent, f"moodmill-{uuid.uuid4().hex}.zip"
         # A package that is not a folder was itself submitted as an archive, and is there already.
         if package.is_dir():
-            # Spark serves added files to the executors itself, from its own staging folder.
-            archive = Path(SparkFiles.getRootDirectory(), "library", f"{uuid.uuid4().hex}.zip")
-            archive.parent.mkdir(exist_ok=True)
-            with zipfile.ZipFile(archive, "x") as zipped:
+            archive = io.BytesIO()
+            with zipfile.ZipFile(archive, "w") as zipped:
                 for source in package.rglob("*.py"):
                     zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            spark.sparkContext.addPyFile(str(archive))
+            # A local session has a staging folder of its own, which it removes when it ends.
+            staging = f"file:{SparkFiles.getRootDirectory()}"
+            folder = Folder(spark, staging if _is_local(spark) else shared_folder(spark)) / "code"
+            spark.sparkContext.addPyFile(folder.write_bytes(name, archive.getvalue()))
         _shipped_to.add(spark.sparkContext)
 
 
@@ -93,3 +97,7 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -29,14 +29,19 @@ class Folder:
         store, path = self._locate(f"{self.path}/{name}")
         return store.exists(path)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file; it is an error if the file exists."""
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Create a small file and return its full address; it is an error if the file exists."""
         store, path = self._locate(f"{self.path}/{name}")
         stream = store.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return store.makeQualified(path).toUri().toString()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small text file; it is an error if the file exists."""
+        self.write_bytes(name, text.encode())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

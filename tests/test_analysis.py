@@ -108,6 +108,37 @@ def test_every_post_is_tested_once_in_cross_validation(spark, analysis, odd_data
         assert np.mean([fold["auc"] for fold in own]) == pytest.approx(summary["auc_mean"], abs=0.1)
 
 
+def test_every_response_is_tested_once_in_cross_validation(spark, analysis, odd_data):
+    folds = rows_of(jobs.regressor_cross_validation(spark, odd_data, settings=REGRESSORS))
+    roles = jobs.survey_holdout_and_folds(spark, odd_data)
+    placed = roles.join(analysis.workspace.read("prepared_survey"), "response_id")
+    fold_of, totals = np.array(placed.select("fold", "phq9_total").collect()).T
+    assert len({(fold["model"], fold["fold"]) for fold in folds}) == len(folds) == 20
+    for fold in folds:
+        tested = fold_of == fold["fold"]
+        assert fold["n_responses"] == tested.sum() and fold["mae"] <= fold["rmse"]
+        if fold["model"] == "baseline":
+            errors = totals[tested] - totals[~tested].mean()
+            assert fold["mae"] == pytest.approx(np.abs(errors).mean())
+
+
+def test_stacking_blends_out_of_fold_predictions_by_least_squares(spark):
+    draw = np.random.default_rng(17)
+    matrix = draw.integers(0, 4, (150, 3)).astype(float)
+    table = vector_table(spark, matrix, matrix.sum(axis=1) + draw.normal(size=150))
+    vectors = materialize(assign_roles(table, "id"))
+    (stack,) = fit_regressors(vectors, "id", "label", 3, [HOLDOUT], ["stacked"], REGRESSORS)
+
+    splits = [f"is_test OR inner_fold = {fold}" for fold in range(1, 6)]
+    bases = fit_regressors(vectors, "id", "label", 3, splits, ["forest", "boosted"], REGRESSORS)
+    rows = []
+    for split, models in zip(splits, bases):
+        predicted = models.predict(vectors.where(split).where("NOT is_test"))
+        rows += predicted.selectExpr("1", "forest_estimate", "boosted_estimate", "label").collect()
+    expected = np.linalg.lstsq(np.array(rows)[:, :3], np.array(rows)[:, 3])[0]
+    assert list(stack.blends["stacked"].values()) == pytest.approx(expected)
+
+
 def test_labels_of_test_rows_never_reach_a_fit(spark):
     matrix = np.random.default_rng(15).integers(0, 4, (150, 3)).astype(float)
     labels = (matrix[:, 0] > 2).astype(int)

@@ -92,6 +92,11 @@ def test_one_far_outlier_among_many_points_gets_its_own_cluster(spark):
     assert centres.ravel() == pytest.approx([0.5, 10.5, 1e5], abs=0.01)
 
 
+def test_the_inertia_of_one_cluster_is_exact_beyond_the_seeding_sample(spark):
+    fitted = fit_kmeans(spark.range(10_000), ["id"], 2, starts=1, compared=[1])
+    assert fitted[1].inertia == pytest.approx(10_000 * np.arange(10_000).var(), rel=1e-12)
+
+
 def test_labels_are_merged_into_the_stored_table(spark, odd_data, workspace):
     jobs.survey_cluster_writeback(spark, odd_data, workspace.folder.path)
     stored = workspace.read("prepared_survey")
