@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,47 +69,52 @@ class UpsertTable:
     ):
         self._workspace, self._name, self._schema, self._key = workspace, name, schema, key
         self._parts_before_compaction = parts_before_compaction
-        self._parts: list[str] = []
+        self._last_batch, self._whole, self._changes = -1, None, []
         for part in reversed((workspace.folder / name).entries()):
-            if workspace.current(f"{name}/{part}"):
-                self._parts.insert(0, part)
-                if part.endswith(WHOLE_TABLE):
-                    break
+            folder = workspace.current(f"{name}/{part}")
+            if folder is None:
+                continue
+            self._last_batch = max(self._last_batch, int(part.removesuffix(WHOLE_TABLE)))
+            if part.endswith(WHOLE_TABLE):
+                self._whole = folder.path
+                break
+            self._changes.append(folder.path)
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch has been applied already."""
-        return bool(self._parts) and batch_id <= int(self._parts[-1].removesuffix(WHOLE_TABLE))
+        return batch_id <= self._last_batch
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows``; the keys in ``cleared`` lose theirs anyway."""
         if self.holds(batch_id):
             return
-        part, changes = f"{batch_id:012d}", rows.withColumn("_live", F.lit(True))
-        if cleared is not None and self._parts:
-            changes = changes.unionByName(cleared.select(self._key), allowMissingColumns=True)
-        if 0 < len(self._parts) < self._parts_before_compaction:
-            kept_parts = self._parts
+        if self._whole is None:
+            self._whole = self._publish(batch_id, rows, WHOLE_TABLE)
         else:
-            part, changes = part + WHOLE_TABLE, self._merge([*self._stored_parts(), changes])
-            kept_parts = []
-        self._workspace.publish(f"{self._name}/{part}", changes)
-        self._parts = [*kept_parts, part]
+            changes = rows.withColumn("_live", F.lit(True))
+            if cleared is not None:
+                changes = changes.unionByName(cleared.select(self._key), allowMissingColumns=True)
+            stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            self._changes.append(self._publish(batch_id, stamped))
+        self._last_batch = batch_id
+        if len(self._changes) >= self._parts_before_compaction:
+            self._whole, self._changes = self._publish(batch_id, self.read(), WHOLE_TABLE), []
 
     def read(self) -> DataFrame:
-        if not self._parts:
-            return literal_table(self._workspace.spark, [], self._schema)
-        return self._merge(self._stored_parts()).drop("_live")
-
-    def _stored_parts(self) -> list[DataFrame]:
-        return [self._workspace.read(f"{self._name}/{part}") for part in self._parts]
-
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        whole, *later = parts
-        if not later:
+        spark = self._workspace.spark
+        if self._whole is None:
+            return literal_table(spark, [], self._schema)
+        whole = spark.read.schema(self._schema).parquet(self._whole)
+        if not self._changes:
             return whole
-        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(later))
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes.groupBy(self._key).agg(F.max("_part").alias("_part"))
-        current = changes.join(newest, [self._key, "_part"], "left_semi").where("_live")
-        untouched = whole.join(newest, self._key, "left_anti").select(*whole.columns)
-        return untouched.unionByName(current.drop("_part"))
+        reader = spark.read.schema(f"{self._schema}, _live boolean, _batch bigint")
+        changes = reader.parquet(*self._changes)
+        newest = changes.groupBy(self._key).agg(F.max("_batch").alias("_batch"))
+        current = changes.where("_live").join(newest, [self._key, "_batch"], "left_semi")
+        untouched = whole.join(newest, self._key, "left_anti")
+        return untouched.select(*whole.columns).union(current.select(*whole.columns))
+
+    def _publish(self, batch_id: int, rows: DataFrame, suffix: str = "") -> str:
+        part = f"{self._name}/{batch_id:012d}{suffix}"
+        self._workspace.publish(part, rows)
+        return self._workspace.require(part).path

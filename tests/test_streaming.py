@@ -7,8 +7,10 @@ import pytest
 
 from moodmill import jobs
 from moodmill.operators.staging import literal_table
+from moodmill.sources.tables import stream_table
 from moodmill.sources.workspace import Workspace
 from moodmill.streaming.posts import COUNTS_SCHEMA, QUARANTINE_SCHEMA
+from moodmill.streaming.responses import keep_user_status
 from moodmill.streaming.sinks import AppendTable, UpsertTable
 from tests import odd_study
 from tests.support import assert_same_rows, rows_of, stated_rows, write_part, write_study
@@ -51,6 +53,15 @@ def test_restarts_and_replays_change_nothing(spark, tmp_path, workspace, name, t
         assert dropped == len(tables["posts"]) - result.count()
 
 
+def test_one_run_in_several_batches(spark, tmp_path, workspace):
+    for part in range(4):
+        write_part(tmp_path, "survey_responses", odd_study.responses()[part::4], part)
+    arriving = stream_table(spark, str(tmp_path), "survey_responses", files_per_batch=1)
+    status = keep_user_status(arriving, workspace)
+    assert len((workspace.folder / "user_status").entries()) == 4
+    assert_same_rows(rows_of(status), stated_rows(str(tmp_path), "stream_user_status"))
+
+
 def test_scoring_keeps_its_item_means_across_restarts(spark, tmp_path, workspace):
     responses = odd_study.responses()
     data_dir = write_study(tmp_path, survey_responses=responses)
