@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.session import shared_folder
+from moodmill.sources.folders import Folder
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
@@ -21,6 +22,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that passes over a few columns skip the others.
+
+    This suits wide rows such as texts. The files are removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = Folder(spark, shared_folder(spark)).new_scratch_folder() / "rows"
+    df.write.parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Share a small input among all cores before costly row-wise work.
 

@@ -13,8 +13,8 @@ from moodmill.operators.clustering import assign_clusters, fit_kmeans
 from moodmill.operators.moments import principal_components, standardize
 from moodmill.operators.ordering import top_rows
 from moodmill.operators.profiling import add_share, complete_keys
-from moodmill.operators.staging import materialize
-from moodmill.plans.posts.preparation import described_posts
+from moodmill.operators.staging import materialize, materialize_columns
+from moodmill.plans.posts.preparation import described_posts, posts_prepare
 from moodmill.plans.posts.reports import CLOUD_TERMS
 from moodmill.sources.workspace import Workspace
 
@@ -47,9 +47,9 @@ def cluster_posts(prepared: DataFrame) -> DataFrame:
 
 
 def clustered_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``cluster_posts`` over all prepared posts, keeping the given further columns."""
+    """``cluster_posts`` over all prepared posts, with the given columns; nothing is published."""
     posts = described_posts(spark, data_dir).select("post_id", *columns, *FEATURES)
-    return cluster_posts(materialize(posts))
+    return cluster_posts(materialize_columns(posts))
 
 
 def risk_profiles(clustered: DataFrame) -> DataFrame:
@@ -90,9 +90,11 @@ def interpret(profiles: DataFrame) -> DataFrame:
 
 
 def posts_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split all prepared posts into three clusters and publish them as ``clustered_posts``."""
-    labelled = clustered_posts(spark, data_dir, "class_label").drop(*STANDARD_FEATURES)
-    stored = Workspace(spark, output_dir).publish(CLUSTERED_TABLE, labelled)
+    """Prepare the posts, split them into three clusters, and publish ``clustered_posts``."""
+    workspace = Workspace(spark, output_dir)
+    prepared = posts_prepare(spark, data_dir, workspace.folder.path)
+    labelled = cluster_posts(prepared.select("post_id", "class_label", *FEATURES))
+    stored = workspace.publish(CLUSTERED_TABLE, labelled.drop(*STANDARD_FEATURES))
     log.info("Posts per cluster: %s", dict(stored.groupBy("optimized_cluster").count().collect()))
     return stored
 

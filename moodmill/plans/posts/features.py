@@ -16,7 +16,7 @@ from moodmill.functions.text import first_category, lower_words, words_and_pairs
 from moodmill.operators.columns import ensure_columns, first_present
 from moodmill.operators.imputation import fill_constant
 from moodmill.operators.moments import Scale, apply_scales, fit_scales, standardize
-from moodmill.operators.staging import literal_table, materialize
+from moodmill.operators.staging import literal_table, materialize_columns
 from moodmill.operators.terms import Vocabulary, choose_vocabulary
 from moodmill.plans.posts.preparation import described_posts
 from moodmill.plans.posts.text import TEXT_STATISTICS
@@ -92,7 +92,7 @@ class FeatureSpace:
 def feature_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
     """The labelled vector of every prepared post, and the space that they lie in."""
     columns = ["post_id", "class_label", "clean_text", *TEXT_STATISTICS]
-    posts = materialize(described_posts(spark, data_dir).select(*columns))
+    posts = materialize_columns(described_posts(spark, data_dir).select(*columns))
     space = FeatureSpace.fit(posts)
     return space.vectors(posts, "class_label"), space
 
@@ -118,7 +118,7 @@ def vocabulary_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per post and vocabulary term in it; a post's squared weights sum to 1."""
-    documents = with_terms(materialize(_documents(spark, data_dir)))
+    documents = with_terms(materialize_columns(_documents(spark, data_dir)))
     vocabulary = Vocabulary.fit(documents, "terms", VOCABULARY_SIZE)
     names = literal_table(spark, enumerate(vocabulary.terms), "term_index int, term string")
     entries = "arrays_zip(indices, term_counts, weights)"
@@ -132,7 +132,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_unigram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every prepared post a compact TF-IDF vector over the 1,000 most frequent words."""
-    documents = materialize(_documents(spark, data_dir))
+    documents = materialize_columns(_documents(spark, data_dir))
     documents = documents.withColumn("words", lower_words("clean_text"))
     vocabulary = Vocabulary.fit(documents, "words", UNIGRAM_VOCABULARY_SIZE)
     return vocabulary.weigh(documents, "words").select("post_id", "indices", "weights")
@@ -141,7 +141,7 @@ def tfidf_unigram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the six text statistics over the prepared posts of both classes."""
     posts = described_posts(spark, data_dir).select("post_id", "class_label", *TEXT_STATISTICS)
-    return standardize(materialize(posts), TEXT_STATISTICS).drop(*TEXT_STATISTICS)
+    return standardize(materialize_columns(posts), TEXT_STATISTICS).drop(*TEXT_STATISTICS)
 
 
 def posts_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from moodmill.functions.text import has_text
 from moodmill.operators.profiling import describe, measure_values
 from moodmill.operators.sampling import bootstrap_copies, repeat_rows
 from moodmill.operators.segmentation import Segmenter
-from moodmill.operators.staging import materialize
+from moodmill.operators.staging import materialize, materialize_columns
 from moodmill.plans.posts.text import (
     KEYWORD_COLUMNS,
     LEXICON_SCORES,
@@ -100,7 +100,7 @@ def publish_prepared_posts(
     whole ``clean_text``. ``post_audit`` reports the posts dropped, and ``post_class_counts``
     the classes before and after balancing.
     """
-    screened = materialize(screen_posts(posts, segmenter))
+    screened = materialize_columns(screen_posts(posts, segmenter))
     cap = length_cap(screened)
     kept = screened.where("status = 'kept'").selectExpr(
         "post_id",

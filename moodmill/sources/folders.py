@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,14 @@ class Folder:
         store, path = self._locate(f"{self.path}/{name}")
         return store.exists(path)
 
+    def new_scratch_folder(self) -> Folder:
+        """Make a folder of a fresh name in it, which lasts until the application ends."""
+        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        store, path = self._locate(scratch.path)
+        store.mkdirs(path)
+        store.deleteOnExit(path)
+        return scratch
+
     def write_bytes(self, name: str, content: bytes) -> str:
         """Create a small file and return its full address; it is an error if the file exists."""
         store, path = self._locate(f"{self.path}/{name}")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from moodmill import jobs
+from moodmill.operators.staging import materialize_columns
 from moodmill.sources.schemas import ITEMS
 
 
@@ -32,6 +33,12 @@ def test_reports_read_only_the_columns_they_need(plan_of):
     assert "text" not in columns_read(plan_of("classifier_confusion"))
 
 
+def test_a_pass_over_materialised_columns_skips_the_others(spark, capsys):
+    wide = materialize_columns(spark.range(3).selectExpr("id", "repeat('x', 1000) AS text"))
+    wide.select("id").explain("formatted")
+    assert columns_read(capsys.readouterr().out) == {"id"} and wide.count() == 3
+
+
 def test_responses_are_not_shuffled_to_meet_their_group_means(plan_of):
     assert "hashpartitioning" not in plan_of("survey_group_mean_fill")
 
