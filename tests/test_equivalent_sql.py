@@ -1,5 +1,7 @@
 """Every report that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from moodmill import jobs
@@ -9,8 +11,22 @@ from tests.support import assert_same_rows, rows_of, stated_rows
 STATED_JOBS = sorted(set(jobs.__all__) & set(statements()))
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The jobs of all selected tests, started side by side: each alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return rows_of(getattr(jobs, name)(spark, data_dir))
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(rows_of(getattr(jobs, name)(spark, data_dir)), stated_rows(data_dir, name))
+def test_job_matches_its_statement(running, request, name, data):
+    expected = stated_rows(request.getfixturevalue(data), name)
+    assert_same_rows(running[name, data].result(), expected)
