@@ -5,12 +5,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.randomness import DEFAULT_SEED, random_bits, random_position
+from moodmill.functions.randomness import (
+    DEFAULT_SEED,
+    random_bits,
+    random_fraction,
+    random_position,
+)
 from moodmill.operators.skew import join_lookup
 from moodmill.session import partition_count
 
@@ -23,8 +29,19 @@ FOLDS = tuple(f"fold = {fold}" for fold in range(1, N_FOLDS + 1))
 
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw exactly ``size`` rows without replacement; a smaller table is returned whole."""
-    return df.orderBy(random_bits(key, "sample", seed), key).limit(size)
+    """Draw exactly ``size`` rows without replacement; a smaller table is returned whole.
+
+    The rows with the lowest draws win. A threshold on the draw lets only a few more than
+    ``size`` rows reach the final merge, and is widened if too few pass. The keys are read
+    several times.
+    """
+    draw, n_rows = random_fraction(key, "sample", seed), df.count()
+    if n_rows <= size:
+        return df
+    share = (size + 4 * math.sqrt(size) + 1) / n_rows
+    while df.where(draw < share).count() < size:
+        share *= 2
+    return df.where(draw < share).orderBy(draw, key).limit(size)
 
 
 def shuffle_positions(

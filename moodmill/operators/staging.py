@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.session import shared_folder
-from moodmill.sources.folders import Folder
+from moodmill.sources.folders import ScratchFolder
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
@@ -27,10 +27,14 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 
     This suits wide rows such as texts. The files are removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = Folder(spark, shared_folder(spark)).new_scratch_folder() / "rows"
+    folder = scratch_folder(df.sparkSession) / "rows"
     df.write.parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder for intermediate results that all executors share."""
+    return ScratchFolder(spark, shared_folder(spark))
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import io
 import math
-import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -46,11 +46,25 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints go there.
 
-    Only a local session may fall back to a temporary folder: on a cluster, other machines
-    could not read it.
+    Only a local session may fall back to its own staging folder, which Spark removes when the
+    session ends: on a cluster, other machines could not read it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -58,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="moodmill-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/moodmill"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

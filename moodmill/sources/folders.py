@@ -30,13 +30,10 @@ class Folder:
         store, path = self._locate(f"{self.path}/{name}")
         return store.exists(path)
 
-    def new_scratch_folder(self) -> Folder:
-        """Make a folder of a fresh name in it, which lasts until the application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
-        store, path = self._locate(scratch.path)
-        store.mkdirs(path)
-        store.deleteOnExit(path)
-        return scratch
+    def address(self) -> str:
+        """Its full address, with the scheme of its file system."""
+        store, path = self._locate(self.path)
+        return store.makeQualified(path).toUri().toString()
 
     def write_bytes(self, name: str, content: bytes) -> str:
         """Create a small file and return its full address; it is an error if the file exists."""
@@ -64,3 +61,18 @@ class Folder:
     def _locate(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Folder):
+    """A new folder of a fresh name inside ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        store, path = self._locate(self.path)
+        store.mkdirs(path)
+        store.deleteOnExit(path)
+
+    def discard(self) -> None:
+        """Free its space now."""
+        store, path = self._locate(self.path)
+        store.delete(path, True)
