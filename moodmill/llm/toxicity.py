@@ -51,6 +51,8 @@ WINDOW = re.compile(rb"[^ ](?:.{0,43}[^ ]{1,14})?")
 MIN_MATCH = 6
 # A block that barely shrinks is stored as it is. The tail of this frame makes every window shrink.
 FRAME = GAP + b"%s" + GAP + b"\x01" * 32
+# Entries lie far apart, so that the offset of one match cannot hit another entry by chance.
+ENTRY_BYTES = 192
 SAVINGS = (1, 2, 3, 4, 6)
 PASSAGE_WINDOWS = 24
 
@@ -159,17 +161,15 @@ def _words(text: bytes) -> list[bytes]:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_BTLAZY2,
         min_match=MIN_MATCH,
-        window_log=18,
-        hash_log=17,
-        chain_log=17,
-        search_log=4,
+        window_log=22,
+        hash_log=18,
+        chain_log=22,
+        search_log=8,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(
-        bytes(8) + content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT
-    )
+    dictionary = zstandard.ZstdCompressionDict(bytes(16) + content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -235,27 +235,32 @@ def _train_dictionaries(words: list[bytes], counts: np.ndarray, totals: np.ndarr
     """
 
     def parts(word: bytes) -> set[bytes]:
-        spaced = GAP + word + GAP
-        return {spaced[n : n + MIN_MATCH] for n in range(len(spaced) - MIN_MATCH + 1)}
-
-    toxic = [words[n] for n in _typical(counts[:, ::-1], totals[::-1])]
-    harmless = {words[n] for n in np.flatnonzero(counts[:, 0])} - set(toxic)
-    familiar = parts(GAP.join(sorted(harmless)))
-    ordinary = [GAP + words[n] + GAP for n in _typical(counts, totals)]
-    ordinary += [GAP + word + b"\0" + word + GAP for word in toxic if parts(word) & familiar]
-    return Dictionaries(b"\0".join(GAP + word + GAP for word in toxic), b"\0".join(ordinary))
-
-
-def _typical(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The words that are typical of the first of two classes."""
+        spaced, size = GAP + word + GAP, MIN_MATCH - 1
+        return {spaced[n : n + size] for n in range(len(spaced) - size + 1)}
+
+    ordinary, toxic = ([words[n] for n in numbers] for numbers in _typical(counts, totals))
+    others = sorted({words[n] for n in np.flatnonzero(counts[:, 0])} - set(toxic))
+    harmless = GAP.join([*others, b""])
+    familiar = parts(harmless)
+    ordinary = [GAP + word + GAP for word in ordinary]
+    for word in toxic:
+        tail = word if word[1:] + GAP in harmless else word[2:]
+        halves = (GAP + word).ljust(ENTRY_BYTES // 2, b"\0") + tail + GAP
+        ordinary.append(halves if parts(word) & familiar else b"")
+    contents = [GAP + word + GAP for word in toxic], ordinary
+    return Dictionaries(*(b"".join(e.ljust(ENTRY_BYTES, b"\0") for e in own) for own in contents))
+
+
+def _typical(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the words that are typical of each class."""
     rates = counts / np.maximum(totals, 1)
     expected = counts.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-    evidence[rates[:, 0] <= MIN_RATE_RATIO * rates[:, 1]] = 0
+    evidence[rates.max(axis=1) <= MIN_RATE_RATIO * rates.min(axis=1)] = 0
     # Few examples cannot give strong evidence, so the bar never exceeds half of the best.
     bar = min(MIN_EVIDENCE, evidence.max(initial=0) / 2)
-    best = np.argsort(-evidence, kind="stable")[:DICTIONARY_WORDS]
-    return best[evidence[best] > bar]
+    best = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence > bar)]
+    return [best[rates[best].argmax(axis=1) == label][:DICTIONARY_WORDS] for label in (0, 1)]
 
 
 def _unseen_evidence(batches: Batches, by_fold: Sequence[Dictionaries]) -> Iterator[Sequence]:
