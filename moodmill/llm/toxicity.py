@@ -169,7 +169,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         search_log=8,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(bytes(16) + content, zstandard.DICT_TYPE_RAWCONTENT)
+    # The first and last few bytes of a dictionary are never matched.
+    padded = bytes(16) + content + bytes(16)
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
