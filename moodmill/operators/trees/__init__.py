@@ -1,10 +1,10 @@
 """Random forests and gradient boosting as Spark jobs over binned, sparse rows.
 
-Tasks count their rows into histograms, Spark sums the histograms by tree, and each sum decides
-one level of splits. MLlib's trees work alike, but they expand sparse rows to full width and
-fit one model at a time, with one job per level of every boosted tree. Cross-validating a
-stacked model takes 72 ensembles, and text rows are 98% zeros. Here rows stay sparse, and all
-folds share the binned data and the boosting passes.
+There is one way of working, at every size: the rows stay in their partitions, tasks count them
+into histograms, Spark sums the histograms, and each sum decides one level of splits. MLlib's
+trees work alike, but they expand sparse rows to full width and fit one model at a time.
+Cross-validating a stacked model takes 72 ensembles, and text rows are 98% zeros. Here rows stay
+sparse, and the models that are fitted on folds of one training set share its passes.
 
 All random draws are hashes of the row key, and sums are exact up to many millions of rows, so a
 fitted model does not depend on partitioning or on task retries. Beyond that, only the choice
