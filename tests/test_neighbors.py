@@ -1,15 +1,18 @@
 """Neighbour search and oversampling, against all pairwise distances."""
 
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill import jobs
+from moodmill.operators.batches import from_matrix
 from moodmill.operators.cells import JITTER, Cells
 from moodmill.operators.neighbors import approximate_neighbors, exact_neighbors
 from moodmill.operators.oversampling import synthesize
-from moodmill.operators.staging import literal_table
+from moodmill.operators.staging import literal_table, materialize
 from tests.support import all_distances, by_key, dense, rows_of, stated_rows, vector_table
 
 
@@ -74,7 +77,37 @@ def test_oversized_cells_still_give_every_row_its_neighbors(spark, crowded, monk
     monkeypatch.setattr("moodmill.operators.neighbors.MAX_CELL_VECTORS", 300)
     table = vector_table(spark, crowded, [0] * len(crowded))
     found = rows_of(approximate_neighbors(table, "id", 3, cell_rows=60))
-    assert np.median(distance_ratios(found, "id", range(900), all_distances(crowded))) <= 1.1
+    assert (distance_ratios(found, "id", range(900), all_distances(crowded)) <= 1.1).mean() >= 0.9
+
+
+def test_the_search_goes_on_until_even_a_thin_set_has_close_neighbors(spark, caplog):
+    caplog.set_level("INFO", "moodmill")
+    points = np.random.default_rng(19).normal(size=(600, 6))
+    sets = "if(id % 10 = 0, array(0, 1), array(0))"
+    table = vector_table(spark, points, [0] * 600)
+    found = rows_of(approximate_neighbors(table, "id", 6, sets, cell_rows=75))
+    assert "Round 2" in caplog.text
+    for number, ids in enumerate([range(600), range(0, 600, 10)]):
+        own = [row for row in found if row["set"] == number]
+        assert (distance_ratios(own, "id", ids, all_distances(points[ids])) <= 1.1).mean() >= 0.9
+
+
+def test_neighbors_stay_close_among_a_hundred_thousand_sparse_rows(spark):
+    draw, count, width = np.random.default_rng(20), 100_000, 406
+    terms = 6 + 50 * np.arange(8) + (50 * draw.random((count, 8)) ** 2).astype(np.int32)
+    indices = np.hstack([np.tile(np.arange(6), (count, 1)), terms]).astype(np.int32)
+    weights = np.hstack([draw.normal(size=(count, 6)), np.full((count, 8), 8**-0.5)])
+    columns = [np.arange(count), from_matrix(indices), from_matrix(weights)]
+    table = materialize(spark.createDataFrame(pa.table(columns, ["id", "indices", "weights"])))
+    found = approximate_neighbors(table, "id", width)
+    assert found.count() == 5 * count
+
+    lengths, ratios = np.square(weights).sum(axis=1), []
+    for own, rows in groupby(sorted(found.where("id % 700 = 0").collect()), lambda row: row.id):
+        point = np.bincount(indices[own], weights[own], width)
+        squared = lengths + lengths[own] - 2 * (point[indices] * weights).sum(axis=1)
+        ratios += list([row.distance for row in rows] / np.sqrt(np.sort(squared)[1:6]))
+    assert np.mean(np.array(ratios) <= 1.1) >= 0.9
 
 
 def test_last_digit_noise_does_not_decide_ties(spark):
