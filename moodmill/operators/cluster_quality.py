@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sql import literal, literals, quote
 from moodmill.functions.vectors import squared_distances
-from moodmill.operators.batches import to_matrix
+from moodmill.operators.batches import from_matrix, to_matrix
 from moodmill.operators.clustering import draw_points, weighted_points
 from moodmill.operators.staging import spread
 from moodmill.session import run_together, ship_library
 
-SILHOUETTE_ANCHORS = 3000
+SILHOUETTE_ERROR = 0.02
+# The sampling error is judged from so many parts of the anchors, and must fit this many times.
+N_PARTS = 8
+STANDARD_ERRORS = 5
 POINTS_AT_ONCE = 32
 
 
@@ -32,9 +36,9 @@ class Quality(NamedTuple):
 
 
 def cluster_quality(
-    df: DataFrame, columns: Sequence[str], label: str, anchors: int = SILHOUETTE_ANCHORS
+    df: DataFrame, columns: Sequence[str], label: str, error: float = SILHOUETTE_ERROR
 ) -> Quality:
-    """The exact Calinski-Harabasz and Davies-Bouldin indices, and an estimated silhouette."""
+    """The exact Calinski-Harabasz and Davies-Bouldin indices, and the silhouette to ``error``."""
     counted = weighted_points(df, columns, label)
     means = (f"sum(weight * {quote(name)}) / sum(weight)" for name in columns)
     centre = F.expr(f"array({', '.join(means)})")
@@ -59,46 +63,64 @@ def cluster_quality(
     apart = np.linalg.norm(centres[:, None] - centres, axis=2) + np.diag([np.inf] * k)
     return Quality(
         n_points,
-        _silhouette(points, sizes, radii, len(columns), anchors),
+        _silhouette(points, sizes, radii, len(columns), error),
         float(between / (k - 1) / (within / (n_points - k))) if within > 0 else None,
         float((np.add.outer(radii, radii) / apart).max(axis=1).mean()) if apart.all() else None,
     )
 
 
 def _silhouette(
-    points: DataFrame, sizes: np.ndarray, radii: np.ndarray, width: int, n_anchors: int
+    points: DataFrame, sizes: np.ndarray, radii: np.ndarray, width: int, error: float
 ) -> float:
     """The mean silhouette of all points, with each cluster stood in for by weighted anchors.
 
-    MLlib's evaluator only knows squared distances. The anchors favour heavy and outlying points,
-    which matter most to a mean distance. The result is exact if no cluster has more distinct
-    points than anchors.
+    MLlib's evaluator only knows squared distances. A mean of ``n`` draws errs by about
+    ``1 / sqrt(n)`` at most, which gives the number of anchors. It is raised until the spread
+    between parts of the anchors confirms that the error is met.
     """
+    n_anchors = math.ceil(error**-2)
+    while True:
+        whole, *parts = _estimate_silhouette(points, sizes, radii, width, n_anchors)
+        if STANDARD_ERRORS * np.std(parts, ddof=1) / math.sqrt(N_PARTS) <= error:
+            return whole
+        n_anchors *= 2
+
+
+def _estimate_silhouette(
+    points: DataFrame, sizes: np.ndarray, radii: np.ndarray, width: int, n_anchors: int
+) -> Sequence[float]:
+    """The estimate by all anchors, and by each part of them. Anchors favour heavy and outlying
+    points, which matter most to a mean distance; those that had to be drawn are in every part."""
     spark = points.sparkSession
 
     def draw_anchors(cluster: int) -> tuple[np.ndarray, np.ndarray]:
         own = points.where(f"cluster = {cluster}")
         importance = f"weight * (radius + {literal(radii[cluster] + 1e-12)})"
-        drawn, weights = draw_points(own, width, n_anchors, importance)
-        return drawn, weights / weights.sum()
+        drawn, weights, certain = draw_points(own, width, n_anchors, importance)
+        in_part = N_PARTS * np.eye(N_PARTS)[np.arange(len(drawn)) % N_PARTS]
+        in_part[certain] = 1
+        shares = np.column_stack([weights, weights[:, None] * in_part])
+        return drawn, shares / shares.sum(axis=0)
 
     ship_library(spark)
     anchors = spark.sparkContext.broadcast(
         run_together(spark, [partial(draw_anchors, cluster) for cluster in range(len(sizes))])
     )
 
-    @F.arrow_udf("double")
-    def silhouette(cluster: pa.Array, point: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<double>")
+    def silhouettes(cluster: pa.Array, point: pa.Array) -> pa.Array:
         own, rows, matrix = np.asarray(cluster), np.arange(len(cluster)), to_matrix(point, width)
-        means = np.column_stack([_mean_distances(matrix, *anchor) for anchor in anchors.value])
-        inside = means[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+        means = np.stack([_mean_distances(matrix, *anchor) for anchor in anchors.value], axis=1)
+        own_size = sizes[own, None]
+        inside = means[rows, own] * own_size / np.maximum(own_size - 1, 1)
         means[rows, own] = np.inf
         outside = means.min(axis=1)
         widest = np.maximum(np.maximum(inside, outside), 1e-300)
-        return pa.array(np.where(sizes[own] > 1, (outside - inside) / widest, 0))
+        return from_matrix(np.where(own_size > 1, (outside - inside) / widest, 0))
 
-    scored = spread(points, "point").withColumn("silhouette", silhouette("cluster", "point"))
-    return scored.selectExpr("sum(weight * silhouette) / sum(weight)").first()[0]
+    scored = spread(points, "point").withColumn("silhouettes", silhouettes("cluster", "point"))
+    means = (f"sum(weight * silhouettes[{n}]) / sum(weight)" for n in range(N_PARTS + 1))
+    return scored.selectExpr(*means).first()
 
 
 def _mean_distances(points: np.ndarray, anchors: np.ndarray, shares: np.ndarray) -> np.ndarray:

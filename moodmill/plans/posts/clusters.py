@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,10 @@ from moodmill.operators.moments import principal_components, standardize
 from moodmill.operators.ordering import top_rows
 from moodmill.operators.profiling import add_share, complete_keys
 from moodmill.operators.staging import materialize, materialize_columns
-from moodmill.plans.posts.preparation import described_posts, posts_prepare
+from moodmill.plans.posts.preparation import PREPARED_TABLE, described_posts
 from moodmill.plans.posts.reports import CLOUD_TERMS
 from moodmill.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 CLUSTERED_TABLE = "clustered_posts"
 N_CLUSTERS = 3
 N_STARTS = 30
@@ -90,12 +86,19 @@ def interpret(profiles: DataFrame) -> DataFrame:
 
 
 def posts_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the posts, split them into three clusters, and publish ``clustered_posts``."""
-    workspace = Workspace(spark, output_dir)
-    prepared = posts_prepare(spark, data_dir, workspace.folder.path)
-    labelled = cluster_posts(prepared.select("post_id", "class_label", *FEATURES))
-    stored = workspace.publish(CLUSTERED_TABLE, labelled.drop(*STANDARD_FEATURES))
-    log.info("Posts per cluster: %s", dict(stored.groupBy("optimized_cluster").count().collect()))
+    """Split the prepared posts into three clusters, and publish ``clustered_posts``.
+
+    Also publishes ``post_cluster_sizes``. If the output folder holds ``prepared_posts``, those
+    are read; otherwise just the needed columns are prepared from the raw posts.
+    """
+    workspace, columns = Workspace(spark, output_dir), ["post_id", "class_label", *FEATURES]
+    if workspace.current(PREPARED_TABLE):
+        labelled = cluster_posts(workspace.read(PREPARED_TABLE).select(*columns))
+    else:
+        labelled = clustered_posts(spark, data_dir, "class_label")
+    stored = workspace.publish(CLUSTERED_TABLE, labelled.select(*columns, "optimized_cluster"))
+    sizes = stored.groupBy("optimized_cluster").agg(F.expr("count(*) AS n_posts"))
+    workspace.publish("post_cluster_sizes", sizes, "csv")
     return stored
 
 

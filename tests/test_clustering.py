@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill import jobs
@@ -10,7 +11,13 @@ from moodmill.operators.cluster_quality import cluster_quality
 from moodmill.operators.clustering import assign_clusters, fit_kmeans, inertia_curve
 from moodmill.operators.staging import literal_table
 from moodmill.plans.posts.clusters import FEATURES, interpret, risk_profiles
-from moodmill.plans.questionnaire.clusters import SUBTYPE_FEATURES, SYMPTOMS, merge_cluster_labels
+from moodmill.plans.questionnaire.clusters import (
+    SUBTYPE_FEATURES,
+    SYMPTOMS,
+    merge_cluster_labels,
+    recluster,
+)
+from moodmill.plans.questionnaire.preparation import scored_responses
 from tests.support import all_distances, assert_same_rows, by_key, rows_of, stated_rows
 
 
@@ -76,6 +83,14 @@ def test_subtypes_and_their_published_tables(spark, odd_data, workspace):
     assert all(inertia[k - 1] <= 1.15 * lowest_inertia(points, k) for k in range(2, 11))
     assert (np.diff(inertia) <= 0).all()
     assert [row.k for row in curve if row.is_elbow] == [np.diff(inertia, 2).argmax() + 2]
+    alone = jobs.survey_inertia_curve(spark, odd_data)
+    assert_same_rows(rows_of(alone), rows_of(workspace.read("inertia_curve")))
+
+
+def test_centres_that_still_move_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("moodmill.operators.clustering.MAX_ITERATIONS", 1)
+    assert not fit_kmeans(spark.range(300), ["id"], 3, starts=1)[3].converged
+    assert "did not converge" in caplog.text
 
 
 def test_fewer_distinct_points_than_clusters(spark):
@@ -92,7 +107,7 @@ def test_one_far_outlier_among_many_points_gets_its_own_cluster(spark):
     assert centres.ravel() == pytest.approx([0.5, 10.5, 1e5], abs=0.01)
 
 
-def test_the_inertia_of_one_cluster_is_exact_beyond_the_seeding_sample(spark):
+def test_the_inertia_of_one_cluster_is_exact_with_more_points_than_candidates(spark):
     fitted = fit_kmeans(spark.range(10_000), ["id"], 2, starts=1, compared=[1])
     assert fitted[1].inertia == pytest.approx(10_000 * np.arange(10_000).var(), rel=1e-12)
 
@@ -109,10 +124,12 @@ def test_labels_are_merged_into_the_stored_table(spark, odd_data, workspace):
     assert workspace.read("cluster_map").count() == len(rows)
 
 
-def test_post_cluster_jobs_agree_with_each_other(spark, odd_data):
-    posts = rows_of(jobs.posts_cluster(spark, odd_data))
+def test_post_cluster_jobs_agree_with_each_other(spark, odd_data, workspace):
+    jobs.posts_prepare(spark, odd_data, workspace.folder.path)
+    posts = rows_of(jobs.posts_cluster(spark, "no raw table is read", workspace.folder.path))
     points, labels = matrix_of(posts, FEATURES, True), [post["optimized_cluster"] for post in posts]
     assert_good_clustering(points, labels)
+    assert dict(workspace.read("post_cluster_sizes").collect()) == Counter(labels)
 
     for profile in jobs.posts_cluster_risk_report(spark, odd_data).collect():
         own = matrix_of(posts, ["text_length", "class_label"])[np.equal(labels, profile.cluster)]
@@ -130,8 +147,12 @@ def test_post_cluster_jobs_agree_with_each_other(spark, odd_data):
     variances = np.linalg.eigvalsh(points.T @ points / len(points))[::-1]
     assert matrix_of(mapped, ["pc1", "pc2"]).var(axis=0) == pytest.approx(variances[:2])
 
-    indices = jobs.cluster_quality_indices(spark, odd_data).where("clustering = 'posts'").first()
-    assert indices[1:] == pytest.approx(quality_by_hand(points, labels))
+    of_posts, of_survey = sorted(jobs.cluster_quality_indices(spark, odd_data).collect())
+    assert of_posts[1:] == pytest.approx(quality_by_hand(points, labels))
+    responses = rows_of(recluster(scored_responses(spark, odd_data)))
+    labels = [row["optimized_cluster"] for row in responses]
+    points = matrix_of(responses, SYMPTOMS, True)
+    assert of_survey[1:] == pytest.approx(quality_by_hand(points, labels))
 
 
 def test_risk_tiers_and_their_interpretation(spark):
@@ -144,21 +165,30 @@ def test_risk_tiers_and_their_interpretation(spark):
     assert [line.cluster for line in lines] == [1, 0, 2] and "acute" in lines[0].interpretation
 
 
-@pytest.mark.parametrize("anchors, tolerance", [(5000, 1e-6), (400, 0.02)])
-def test_quality_indices(spark, anchors, tolerance):
+@pytest.mark.parametrize("error, tolerance", [(0.01, 1e-6), (0.05, 0.02)])
+def test_quality_indices(spark, error, tolerance):
     draw = np.random.default_rng(12)
     labels = np.append(draw.choice([0, 2], 2500), 7)
     points = draw.standard_t(3, (len(labels), 2)) + labels[:, None]
     points[:800], labels[:800] = points[0], labels[0]
     rows = [(*point, label) for point, label in zip(points.tolist(), labels.tolist())]
     table = literal_table(spark, rows, "x double, y double, label int")
-    found = cluster_quality(table, ["x", "y"], "label", anchors)
+    found = cluster_quality(table, ["x", "y"], "label", error)
     expected = quality_by_hand(points, labels)
     assert found[:2] == pytest.approx(expected[:2], abs=tolerance)
     assert found[2:] == pytest.approx(expected[2:])
     assert cluster_quality(table.where("label = 7"), ["x", "y"], "label") == (1, None, None, None)
 
 
+@pytest.mark.parametrize("width", [len(FEATURES), len(SYMPTOMS)])
+def test_the_silhouette_meets_its_error_with_more_points_than_anchors(spark, width):
+    labels, columns = np.arange(6400) % 2, [f"x{n}" for n in range(width)]
+    points = np.random.default_rng(width).standard_t(2, (6400, width)) + 2 * labels[:, None]
+    table = spark.createDataFrame(pa.table([*points.T.copy(), labels], [*columns, "label"]))
+    found = cluster_quality(table, columns, "label")
+    assert found == pytest.approx(quality_by_hand(points, labels), abs=0.02)
+
+
 def test_principal_components(spark, odd_data):
     prepared = stated_rows(odd_data, "survey_prepare")
     points = matrix_of(prepared, SYMPTOMS, True)
