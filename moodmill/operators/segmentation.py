@@ -2,22 +2,27 @@
 
 Each run of ASCII letters and digits is one token, and spaces only separate. A dictionary that
 proves small is shipped to the tasks. A larger one stays distributed: a join then hands each
-text just the words that occur in it.
+text just the words that occur in it. Within a batch, each distinct run is cut only once.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.sql import literals
 from moodmill.functions.text import CHINESE, has_chinese
+from moodmill.operators.batches import positions_by_value
 from moodmill.operators.skew import join_lookup
 from moodmill.operators.staging import BROADCAST_ROWS, fetch_if_small, materialize
 from moodmill.session import ship_library
@@ -26,6 +31,9 @@ LATIN_RUN = "[a-zA-Z0-9]+"
 CHINESE_RUN = f"[{CHINESE}]+"
 TIE_TOLERANCE = 1e-9
 PATTERN_FAN_OUT = 12
+CHARACTER_BYTES = 3
+
+WordIndex = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 class Segmenter:
@@ -41,16 +49,14 @@ class Segmenter:
 
         Texts without a Chinese character get null.
         """
-        if self._frequencies is not None:
+        if self._frequencies is None:
+            df = self._with_own_words(df, key, text)
+            cut = _cut(text, None, log_total=0.0, greedy=True)["tokens"]
+        else:
             words = sorted(filter(re.compile(CHINESE_RUN).fullmatch, self._frequencies))
             pattern = F.lit("|".join(filter(None, [LATIN_RUN, _any_word(words), f"[{CHINESE}]"])))
-        else:
-            df = self._with_own_words(df, key, text)
-            # In descending order, every word comes before its own prefixes.
-            own_words = "sort_array(map_keys(_own_words), false)"
-            pattern = F.expr(f"concat_ws('|', '{LATIN_RUN}', {own_words}, '[{CHINESE}]')")
-        cut = F.when(has_chinese(text), F.regexp_extract_all(text, pattern, 0))
-        return df.withColumn(tokens, cut).drop("_own_words")
+            cut = F.regexp_extract_all(text, pattern, 0)
+        return df.withColumn(tokens, F.when(has_chinese(text), cut)).drop("_own_words")
 
     def most_probable(self, df: DataFrame, key: str, text: str) -> DataFrame:
         """Add the ``tokens`` with the greatest product of probabilities, and ``log_probability``.
@@ -58,25 +64,13 @@ class Segmenter:
         A piece's probability is its share of all frequencies; an unlisted single character
         counts once. Among equally probable cuts, the one with the longer piece first wins.
         """
-        if self._frequencies is not None:
-            total = sum(self._frequencies.values())
-            df = df.withColumn("_own_words", F.expr("cast(NULL AS map<string, bigint>)"))
-        else:
+        if self._frequencies is None:
             total = self._dictionary.selectExpr("sum(double(frequency))").first()[0]
-            df = self._with_own_words(df, key, text)
-        log_total = math.log(total or 1)
-        ship_library(df.sparkSession)
-        shared = df.sparkSession.sparkContext.broadcast(_index(self._frequencies or {}))
-
-        @F.pandas_udf("tokens array<string>, log_probability double")
-        def cut(texts: pd.Series, own_words: pd.Series) -> pd.DataFrame:
-            cuts = [
-                _cut_text(text, *(shared.value if own is None else _index(own)), log_total)
-                for text, own in zip(texts, own_words)
-            ]
-            return pd.DataFrame(cuts, columns=["tokens", "log_probability"])
-
-        with_cut = df.withColumn("_cut", cut(text, "_own_words"))
+            df, shared = self._with_own_words(df, key, text), None
+        else:
+            total = sum(self._frequencies.values())
+            shared = df.sparkSession.sparkContext.broadcast(_index(self._frequencies.items()))
+        with_cut = df.withColumn("_cut", _cut(text, shared, math.log(total or 1), greedy=False))
         return with_cut.select("*", "_cut.*").drop("_cut", "_own_words")
 
     def _with_own_words(self, df: DataFrame, key: str, text: str) -> DataFrame:
@@ -94,7 +88,7 @@ class Segmenter:
             join_lookup(pieces, self._dictionary, ["word"])
             .where("frequency IS NOT NULL AND word != ''")
             .groupBy(key)
-            .agg(F.expr("map_from_entries(collect_set(struct(word, frequency))) AS _own_words"))
+            .agg(F.expr("collect_set(struct(word, frequency)) AS _own_words"))
         )
         return df.join(own_words, key, "left")
 
@@ -116,32 +110,75 @@ def _any_word(words: Sequence[str]) -> str:
     return "|".join(f"(?=[{part[0][0]}-{part[-1][0]}])(?:{_any_word(part)})" for part in ranges)
 
 
-def _index(frequencies: Mapping[str, int]) -> tuple[Mapping[str, int], list[int]]:
-    """The frequencies with the piece lengths worth trying, longest first."""
-    return frequencies, sorted({1, *map(len, frequencies)} - {0}, reverse=True)
-
-
-def _cut_text(
-    text: str, frequencies: Mapping[str, int], lengths: Sequence[int], log_total: float
-) -> tuple[list[str], float]:
-    tokens, log_probability = [], 0.0
-    for run in re.findall(f"{LATIN_RUN}|{CHINESE_RUN}", text):
-        if run.isascii():
-            tokens.append(run)
-            continue
-        # best[start] is the log probability of the best cut of run[start:] and its first end.
-        best = {len(run): (0.0, len(run))}
-        for start in reversed(range(len(run))):
-            options = [
-                (math.log(frequencies.get(run[start:end], 1)) - log_total + best[end][0], end)
-                for end in (start + length for length in lengths)
-                if end == start + 1 or (end <= len(run) and run[start:end] in frequencies)
-            ]
-            highest = max(options)[0]
-            best[start] = next(option for option in options if option[0] >= highest - TIE_TOLERANCE)
-        log_probability += best[0][0]
-        start = 0
-        while start < len(run):
-            tokens.append(run[start : best[start][1]])
-            start = best[start][1]
-    return tokens, log_probability
+def _index(frequencies: Iterable[tuple[str, int]]) -> WordIndex:
+    """By length, the sorted Chinese words as UTF-8 and the logarithms of their frequencies."""
+    is_chinese, by_length = re.compile(CHINESE_RUN).fullmatch, defaultdict(list)
+    for word, frequency in frequencies:
+        if is_chinese(word):
+            by_length[len(word)].append((word.encode(), math.log(frequency)))
+    return {n: tuple(map(np.array, zip(*sorted(words)))) for n, words in by_length.items()}
+
+
+def _cut(text: str, shared: Broadcast | None, log_total: float, greedy: bool) -> Column:
+    """A text's cut by the shared dictionary, or else by the ``_own_words`` of its batch."""
+    ship_library(SparkSession.active())
+
+    @F.arrow_udf("struct<tokens: array<string>, log_probability: double>")
+    def cut(runs: pa.Array, own_words: pa.Array) -> pa.Array:
+        if shared is None:
+            listed = pa.Table.from_struct_array(pc.list_flatten(own_words))
+            listed = listed.group_by(["word", "frequency"]).aggregate([])
+        index = shared.value if shared else _index(zip(*listed.to_pydict().values()))
+        distinct = pc.list_flatten(runs).dictionary_encode()
+        pieces, scores = _cut_runs(distinct.dictionary, index, log_total, greedy)
+        pieces, owners = pieces.take(distinct.indices), np.asarray(pc.list_parent_indices(runs))
+        first_pieces = pieces.offsets.take(np.searchsorted(owners, np.arange(len(runs) + 1)))
+        tokens = pa.ListArray.from_arrays(first_pieces, pieces.values)
+        totals = np.bincount(owners, scores[np.asarray(distinct.indices)], len(runs)).astype(float)
+        return pa.StructArray.from_arrays([tokens, totals], ["tokens", "log_probability"])
+
+    runs = F.regexp_extract_all(text, F.lit(f"{LATIN_RUN}|{CHINESE_RUN}"), 0)
+    return cut(F.when(has_chinese(text), runs), F.lit(0) if shared else "_own_words")
+
+
+def _cut_runs(
+    runs: pa.StringArray, index: WordIndex, log_total: float, greedy: bool
+) -> tuple[pa.ListArray, np.ndarray]:
+    """The pieces and the log probability of each run. All runs advance together, from their ends.
+
+    A unit is a Chinese character or a whole Latin run. With ``greedy``, the longest word wins.
+    """
+    data = np.frombuffer("".join(runs.to_numpy(False)).encode(), np.uint8)
+    run_bounds = np.append(0, np.cumsum(pc.binary_length(runs), dtype=np.int64))
+    bounds = np.union1d(run_bounds, np.flatnonzero(data >= 0xC0))
+    first_units, starts = np.searchsorted(bounds, run_bounds), bounds[:-1]
+    remaining = np.repeat(first_units[1:], np.diff(first_units)) - np.arange(len(starts))
+
+    # The log probability of the piece of each length that starts at each unit, longest first.
+    lengths = np.array(sorted({1, *(n for n in index if n <= remaining.max(initial=0))}))[::-1]
+    gains = np.full((len(lengths), len(starts)), -np.inf)
+    gains[-1] = np.where(data[starts] < 0x80, 0, -log_total)
+    padded = np.pad(data, (0, CHARACTER_BYTES * lengths[0]))
+    for length, gain in zip(lengths.tolist(), gains):
+        if length in index:
+            words, log_frequencies = index[length]
+            pieces = np.ndarray(data.shape, words.dtype, padded, strides=(1,))[starts]
+            found = np.searchsorted(words, pieces).clip(max=len(words) - 1)
+            listed = (words[found] == pieces) & (remaining >= length)
+            gain[listed] = log_frequencies[found[listed]] - log_total
+
+    best, step = np.zeros(len(starts) + lengths[0]), np.zeros(len(starts), np.int64)
+    for left, units in positions_by_value(remaining).items():
+        options = gains[:, units] + best[units + lengths[:, None]] * (lengths < left)[:, None]
+        good = np.isfinite(options) if greedy else options >= options.max(axis=0) - TIE_TOLERANCE
+        choice = good.argmax(axis=0)
+        best[units], step[units] = options[choice, np.arange(len(units))], lengths[choice]
+
+    is_cut, units = np.arange(len(bounds)) == len(starts), first_units[:-1]
+    while len(units):
+        is_cut[units] = True
+        units = (units + step[units])[step[units] < remaining[units]]
+    cuts = bounds[is_cut].astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    first_pieces = np.searchsorted(cuts, run_bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(first_pieces, pieces), best[first_units[:-1]]
