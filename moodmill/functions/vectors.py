@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodmill.functions.sql import added, literal, quote
 
@@ -25,17 +23,6 @@ def interpolate(start: str, end: str, gap: str) -> Column:
     )
 
 
-def to_ml_vector(width: int) -> Column:
-    """``indices`` and ``weights`` as a sparse MLlib vector.
-
-    The JSON reader is the one built-in way to make a sparse vector without a Python UDF, and
-    doubles pass through it unchanged.
-    """
-    fields = f"struct(0Y AS type, {width} AS size, indices, weights AS values)"
-    as_json = F.expr(f"to_json(struct({fields} AS vector))")
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-
-
 def squared_distances(columns: Sequence[str], points: Sequence[Sequence[float]]) -> Column:
     """An array with the squared Euclidean distance from the columns to each of a few points."""
     distances = (
