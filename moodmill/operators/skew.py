@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sql import quote
 from moodmill.operators.staging import BROADCAST_ROWS, fetch_if_small, materialize
+from moodmill.session import partition_count
 
 HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
@@ -54,19 +55,24 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a table that has one row per key, however skewed the keys of ``df`` are.
 
-    A lookup that proves small is broadcast. Otherwise only the rows for hot keys are, and
-    the remaining keys meet in an ordinary shuffle join.
+    A lookup that proves small is broadcast. Otherwise only the rows for hot keys are, or are
+    salted if even they are too heavy, and the remaining keys meet in an ordinary shuffle join.
     """
     small = fetch_if_small(lookup, broadcast_rows)
     if small is not None:
         lookup = df.sparkSession.createDataFrame(small, lookup.schema)
         return join_on_keys(df, F.broadcast(lookup), keys, "left")
     lookup = materialize(lookup)
-    hot = None if df.isStreaming else hot_groups(df, keys, hot_rows)
+    hot = hot_groups(df, keys, hot_rows)
     if hot is None:
         return join_on_keys(df, lookup, keys, "left")
     crowded, ordinary = split_groups(df, hot, keys)
-    hot_lookup = F.broadcast(join_on_keys(lookup, hot, keys, "left_semi"))
-    return join_on_keys(ordinary, lookup, keys, "left").unionByName(
-        join_on_keys(crowded, hot_lookup, keys, "left")
-    )
+    hot_lookup = join_on_keys(lookup, hot, keys, "left_semi")
+    if fetch_if_small(hot_lookup) is not None:
+        crowded = join_on_keys(crowded, F.broadcast(hot_lookup), keys, "left")
+    else:
+        n_salts = partition_count(df.sparkSession)
+        salted = crowded.withColumn("_salt", F.spark_partition_id() % n_salts)
+        copies = hot_lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
+        crowded = join_on_keys(salted, copies, [*keys, "_salt"], "left").drop("_salt")
+    return join_on_keys(ordinary, lookup, keys, "left").unionByName(crowded)

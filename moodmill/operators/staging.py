@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodmill.functions.sql import quote
 from moodmill.session import shared_folder
 from moodmill.sources.folders import ScratchFolder
 
@@ -47,9 +48,16 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
 
 
 def fetch_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
-    """All rows, if they are few and small enough to broadcast; otherwise ``None``."""
-    rows = df.limit(max_rows + 1).toArrow()
-    return rows if rows.num_rows <= max_rows and rows.nbytes <= BROADCAST_BYTES else None
+    """All rows, if they are few and small enough to broadcast; otherwise ``None``.
+
+    An executor weighs the rows first, and sends nulls in their place if they are too heavy.
+    """
+    weight = "sum(octet_length(string(struct(*)))) OVER ()"
+    weighed = df.limit(max_rows + 1).selectExpr("*", f"{weight} <= {BROADCAST_BYTES} AS _light")
+    values = (f"if(_light, {name}, NULL) AS {name}" for name in map(quote, df.columns))
+    rows = weighed.selectExpr("_light", *values).toArrow()
+    is_small = len(rows) <= max_rows and all(rows["_light"][:1].to_pylist())
+    return rows.drop_columns("_light") if is_small else None
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

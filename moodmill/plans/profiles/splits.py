@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.operators import sampling
+from moodmill.operators.staging import materialize
 from moodmill.plans.posts.preparation import labelled
 from moodmill.plans.questionnaire.preparation import scored_responses
 from moodmill.sources.tables import read_table
@@ -28,8 +29,8 @@ def model_input_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _post_labels(spark, data_dir).selectExpr(
         "'posts' AS source", "post_id AS row_id", "double(class_label) AS target"
     )
-    return sampling.sample_rows(responses, "row_id", RESPONSE_SAMPLE).unionByName(
-        sampling.sample_rows(posts, "row_id", POST_SAMPLE)
+    return sampling.sample_rows(materialize(responses), "row_id", RESPONSE_SAMPLE).unionByName(
+        sampling.sample_rows(materialize(posts), "row_id", POST_SAMPLE)
     )
 
 

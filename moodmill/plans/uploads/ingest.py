@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.operators.staging import materialize
 from moodmill.sources.csv_uploads import read_records, split_files
 from moodmill.sources.schemas import CHECK_IN_FIELDS, DAILY_QUESTIONS, POST_FIELDS
 from moodmill.sources.tables import read_table
@@ -36,10 +37,17 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where("overlong").select("file_id", "file_name", "record_no", "record")
 
 
+def stage_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the files once, keeping what a table of ``columns`` and its quarantine need."""
+    place = "file_id", "file_name", "record_no", "overlong", "if(overlong, record, NULL) AS record"
+    return materialize(records.selectExpr(*place, *columns))
+
+
 def load_records(
     records: DataFrame, columns: Sequence[str], name: str, workspace: Workspace
 ) -> DataFrame:
     """Replace the named table and its quarantine, and return the table."""
+    records = stage_records(records, columns)
     tables = {
         name: records.where("NOT overlong").select("file_id", "record_no", *columns),
         f"{name}_quarantine": quarantined(records),

@@ -12,8 +12,9 @@ from moodmill.operators.segmentation import Segmenter
 from moodmill.operators.staging import materialize, spread
 from moodmill.plans.posts.preparation import TEXT_COLUMNS, class_label
 from moodmill.plans.posts.text import describe_posts, read_segmenter
-from moodmill.plans.uploads.ingest import post_records, quarantined
+from moodmill.plans.uploads.ingest import post_records, quarantined, stage_records
 from moodmill.session import run_together
+from moodmill.sources.schemas import POST_FIELDS
 from moodmill.sources.tables import stream_table
 from moodmill.sources.workspace import Workspace
 from moodmill.streaming.sinks import CATCH_UP, AppendTable, Trigger, UpsertTable, run_streams
@@ -75,15 +76,17 @@ def keep_uploads_merged(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if in_force.holds(batch_id):
             return
-        stored = in_force.read().selectExpr("file_name", "struct(uploaded_at, file_id) AS stored")
+        arrived = materialize(newest_uploads(batch))
+        stored = in_force.read_keys(arrived)
+        stored = stored.selectExpr("file_name", "struct(uploaded_at, file_id) AS stored")
         winners = materialize(
-            newest_uploads(batch)
-            .join(stored, "file_name", "left")
+            arrived.join(stored, "file_name", "left")
             .where("stored IS NULL OR struct(uploaded_at, file_id) > stored")
             .drop("stored")
         )
         records = post_records(materialize(batch.join(winners, "file_id", "left_semi")))
-        kept = records.where("NOT overlong").select(*posts.read().columns)
+        records = stage_records(records, POST_FIELDS)
+        kept = records.where("NOT overlong").drop("overlong", "record")
         writes = [
             partial(posts.upsert, batch_id, kept, cleared=winners),
             partial(quarantine.append, batch_id, quarantined(records)),

@@ -14,10 +14,15 @@ from moodmill.plans.questionnaire.preparation import SCORES, screen_responses
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.sources.workspace import Workspace
-from moodmill.streaming.sinks import CATCH_UP, Trigger, UpsertTable, run_streams
+from moodmill.streaming.sinks import CATCH_UP, AppendTable, Trigger, UpsertTable, run_streams
 
 RECENT_RESPONSES = 30
 
+VERDICT_SCHEMA = "response_id bigint, status string, missing_count int"
+SCORED_SCHEMA = (
+    f"{VERDICT_SCHEMA}, phq9_total double, core_symptoms_score double, symptom_count int, "
+    "depression_severity string"
+)
 DAILY_SCHEMA = (
     "answer_date date, n_responses bigint, late_responses bigint, raw_total_mean double, "
     "happiness_mean double"
@@ -39,22 +44,17 @@ def keep_responses_scored(
     """
     if workspace.current("item_means") is None:
         workspace.publish("item_means", group_means(history, ITEMS, "sex"))
-    screened = screen_responses(responses, workspace.read("item_means"))
-    verdict = ["response_id", "status", "missing_count"]
-    outputs = {
-        "scored_responses": screened.where("status = 'accepted'").select(*verdict, *SCORES),
-        "rejected_responses": screened.where("status != 'accepted'").select(*verdict),
-    }
-    paths = {name: (workspace.folder / name).path for name in outputs}
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", paths[name])
-        for name, rows in outputs.items()
-    }
-    run_streams(writers, workspace, trigger)
-    scored, rejected = (
-        workspace.spark.read.schema(outputs[name].schema).parquet(paths[name]) for name in outputs
-    )
-    return scored.unionByName(rejected, allowMissingColumns=True)
+    item_means, verdict = workspace.read("item_means"), ["response_id", "status", "missing_count"]
+    scored = AppendTable(workspace, "scored_responses", SCORED_SCHEMA)
+    rejected = AppendTable(workspace, "rejected_responses", VERDICT_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        screened = materialize(screen_responses(batch, item_means).select(*verdict, *SCORES))
+        scored.append(batch_id, screened.where("status = 'accepted'"))
+        rejected.append(batch_id, screened.where("status != 'accepted'").select(*verdict))
+
+    run_streams({"scored_responses": responses.writeStream.foreachBatch(apply)}, workspace, trigger)
+    return scored.read().unionByName(rejected.read(), allowMissingColumns=True)
 
 
 def keep_daily_mood(
@@ -65,7 +65,7 @@ def keep_daily_mood(
     There is no watermark, because a response may be weeks late and must still count; the state
     is one row per date. A response is late if it arrives over 24 hours after it was answered.
     """
-    table = UpsertTable(workspace, "daily_mood", DAILY_SCHEMA, "answer_date")
+    table = UpsertTable(workspace, "daily_mood", DAILY_SCHEMA, "answer_date", n_buckets=1)
     days = (
         responses.where("answer_time IS NOT NULL")
         .groupBy(F.expr("date(answer_time) AS answer_date"))
@@ -84,7 +84,7 @@ def keep_daily_mood(
     return table.read()
 
 
-def merge_status(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def merge_status(stored: UpsertTable, responses: DataFrame) -> DataFrame:
     """The new status rows of the users who have new responses.
 
     A row carries the user's last 30 responses, so a late one can still take its place among
@@ -94,7 +94,7 @@ def merge_status(stored: DataFrame, responses: DataFrame) -> DataFrame:
     arrived = responses.where("user_id IS NOT NULL").select(
         "user_id", "answer_time", "response_id", row_total(ITEMS).alias("total")
     )
-    affected = stored.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+    affected = stored.read_keys(arrived)
     totals = (
         arrived.selectExpr("user_id", "1L AS n_responses", "total min_total", "total max_total")
         .unionByName(affected.select("user_id", "n_responses", "min_total", "max_total"))
@@ -127,13 +127,19 @@ def merge_status(stored: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def keep_user_status(
-    responses: DataFrame, workspace: Workspace, trigger: Trigger = CATCH_UP
+    responses: DataFrame,
+    workspace: Workspace,
+    trigger: Trigger = CATCH_UP,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Keep each user's latest raw total, recent mean and range in ``user_status``."""
-    table = UpsertTable(workspace, "user_status", STATUS_SCHEMA, "user_id")
+    """Keep each user's latest raw total, recent mean and range in ``user_status``.
+
+    A batch reads and rewrites only the buckets of its own users; see ``UpsertTable``.
+    """
+    table = UpsertTable(workspace, "user_status", STATUS_SCHEMA, "user_id", n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, merge_status(table.read(), batch))
+        table.upsert(batch_id, merge_status(table, batch))
 
     run_streams({"user_status": responses.writeStream.foreachBatch(apply)}, workspace, trigger)
     return table.read().drop("recent")

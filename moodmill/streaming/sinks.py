@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodmill.operators.staging import literal_table
+from moodmill.session import partition_count
+from moodmill.sources.folders import Folder
 from moodmill.sources.workspace import Workspace
 
 Trigger = Mapping[str, object]
 
 CATCH_UP: Trigger = {"availableNow": True}
 PARTS_BEFORE_COMPACTION = 16
-WHOLE_TABLE = "-whole"
+WHOLE_BUCKETS = "-whole"
+BUCKETS_FILE = "_buckets.json"
 
 
 def run_streams(
@@ -55,8 +60,10 @@ class AppendTable:
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it touches.
 
-    A batch writes only its changes, and reading lets the newest part of each key win. Every
-    so often the parts are merged into one, which keeps reading cheap. A replayed batch is skipped.
+    Keys are hashed into buckets, whose number is fixed by the first batch; by default it is the
+    session's parallelism. A batch writes only its changes, and reading lets the newest part of
+    each key win. A bucket that has gathered many parts is merged into one, on its own, so the
+    cost of a batch follows the buckets that it touches. A replayed batch is skipped.
     """
 
     def __init__(
@@ -65,20 +72,22 @@ class UpsertTable:
         name: str,
         schema: str,
         key: str,
+        n_buckets: int | None = None,
         parts_before_compaction: int = PARTS_BEFORE_COMPACTION,
     ):
         self._workspace, self._name, self._schema, self._key = workspace, name, schema, key
-        self._parts_before_compaction = parts_before_compaction
-        self._last_batch, self._whole, self._changes = -1, None, []
+        self._n_buckets = n_buckets or partition_count(workspace.spark)
+        self._parts_before_compaction, self._last_batch = parts_before_compaction, -1
+        # Per bucket, the folder of its last whole state unless that is empty, and later changes.
+        self._whole: dict[int, list[str]] = {}
+        self._changes: dict[int, list[str]] = defaultdict(list)
         for part in reversed((workspace.folder / name).entries()):
-            folder = workspace.current(f"{name}/{part}")
-            if folder is None:
-                continue
-            self._last_batch = max(self._last_batch, int(part.removesuffix(WHOLE_TABLE)))
-            if part.endswith(WHOLE_TABLE):
-                self._whole = folder.path
+            if folder := workspace.current(f"{name}/{part}"):
+                self._last_batch = max(self._last_batch, int(part.removesuffix(WHOLE_BUCKETS)))
+                self._n_buckets, buckets = json.loads(folder.read_text(BUCKETS_FILE))
+                self._note(folder, set(buckets) - self._whole.keys(), part.endswith(WHOLE_BUCKETS))
+            if len(self._whole) == self._n_buckets:
                 break
-            self._changes.append(folder.path)
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch has been applied already."""
@@ -88,33 +97,60 @@ class UpsertTable:
         """Replace the rows of the keys in ``rows``; the keys in ``cleared`` lose theirs anyway."""
         if self.holds(batch_id):
             return
-        if self._whole is None:
-            self._whole = self._publish(batch_id, rows, WHOLE_TABLE)
-        else:
-            changes = rows.withColumn("_live", F.lit(True))
+        if self._whole:
+            rows = rows.withColumn("_live", F.lit(True))
             if cleared is not None:
-                changes = changes.unionByName(cleared.select(self._key), allowMissingColumns=True)
-            stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            self._changes.append(self._publish(batch_id, stamped))
+                rows = rows.unionByName(cleared.select(self._key), allowMissingColumns=True)
+            rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        self._publish(batch_id, rows, range(self._n_buckets), whole=not self._whole)
         self._last_batch = batch_id
-        if len(self._changes) >= self._parts_before_compaction:
-            self._whole, self._changes = self._publish(batch_id, self.read(), WHOLE_TABLE), []
+        limit = self._parts_before_compaction
+        if crowded := [bucket for bucket, parts in self._changes.items() if len(parts) >= limit]:
+            self._publish(batch_id, self._read_buckets(crowded), crowded, whole=True)
+            for bucket in crowded:
+                del self._changes[bucket]
 
     def read(self) -> DataFrame:
-        spark = self._workspace.spark
-        if self._whole is None:
-            return literal_table(spark, [], self._schema)
-        whole = spark.read.schema(self._schema).parquet(self._whole)
-        if not self._changes:
-            return whole
-        reader = spark.read.schema(f"{self._schema}, _live boolean, _batch bigint")
-        changes = reader.parquet(*self._changes)
+        return self._read_buckets(range(self._n_buckets))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys that occur in ``keys``. Other buckets are not read."""
+        if not self._whole:
+            return self.read()
+        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        wanted = keys.select(self._key).distinct()
+        return self._read_buckets(touched).join(wanted, self._key, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(self._n_buckets))
+
+    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        def scan(parts: Mapping[int, list[str]], schema: str) -> DataFrame:
+            spark, paths = self._workspace.spark, [p for n in buckets for p in parts.get(n, ())]
+            if not paths:
+                return literal_table(spark, [], schema)
+            return spark.read.schema(schema).parquet(*paths)
+
+        whole = scan(self._whole, self._schema)
+        changes = scan(self._changes, f"{self._schema}, _live boolean, _batch bigint")
         newest = changes.groupBy(self._key).agg(F.max("_batch").alias("_batch"))
         current = changes.where("_live").join(newest, [self._key, "_batch"], "left_semi")
         untouched = whole.join(newest, self._key, "left_anti")
         return untouched.select(*whole.columns).union(current.select(*whole.columns))
 
-    def _publish(self, batch_id: int, rows: DataFrame, suffix: str = "") -> str:
-        part = f"{self._name}/{batch_id:012d}{suffix}"
-        self._workspace.publish(part, rows)
-        return self._workspace.require(part).path
+    def _publish(self, batch_id: int, rows: DataFrame, buckets: Iterable[int], whole: bool) -> None:
+        part = f"{self._name}/{batch_id:012d}{WHOLE_BUCKETS if whole else ''}"
+        dealt = rows.repartition(self._n_buckets, self._key).withColumn("bucket", self._bucket())
+        with self._workspace.new_version(part) as folder:
+            dealt.write.partitionBy("bucket").parquet(folder.path)
+            folder.write_text(BUCKETS_FILE, json.dumps([self._n_buckets, list(buckets)]))
+        self._note(folder, buckets, whole)
+
+    def _note(self, part: Folder, buckets: Iterable[int], whole: bool) -> None:
+        written = set(part.entries())
+        for bucket in buckets:
+            paths = [(part / name).path for name in written & {f"bucket={bucket}"}]
+            if whole:
+                self._whole[bucket] = paths
+            else:
+                self._changes[bucket] += paths

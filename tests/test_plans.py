@@ -5,8 +5,12 @@ import re
 import pytest
 
 from moodmill import jobs
-from moodmill.operators.staging import materialize_columns
+from moodmill.operators.sampling import sample_rows
+from moodmill.operators.skew import join_lookup
+from moodmill.operators.staging import fetch_if_small, materialize_columns
+from moodmill.plans.uploads.ingest import load_records, post_records
 from moodmill.sources.schemas import ITEMS
+from moodmill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -73,3 +77,33 @@ def test_each_upload_table_is_decoded_once(plan_of, name, n_tables):
 @pytest.mark.parametrize("name", ["minority_neighbors", "posts_apply_linear_model"])
 def test_no_join_pairs_every_row_with_every_other(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))
+
+
+def test_little_more_than_a_sample_reaches_its_final_merge(spark, capsys):
+    sample_rows(spark.range(0, 1_000_000, numPartitions=20), "id", 1000).explain()
+    (share,) = re.findall(r"Filter.* < ([\d.E-]+)\)", capsys.readouterr().out)
+    assert float(share) * 1_000_000 < 1200
+
+
+def test_a_table_and_its_quarantine_share_one_parse(spark, small_data, workspace):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    records = post_records(read_table(spark, small_data, "post_exports"))
+    loaded = load_records(records.mapInArrow(counted, records.schema), ["text"], "kept", workspace)
+    assert parsed.value == loaded.count() + workspace.read("kept_quarantine").count()
+
+
+def test_rows_too_heavy_to_broadcast_are_salted_instead(spark, monkeypatch, capsys):
+    monkeypatch.setattr("moodmill.operators.staging.BROADCAST_BYTES", 1000)
+    lookup = spark.range(3).selectExpr("id AS key", "repeat(string(id), 2000) AS payload")
+    assert fetch_if_small(lookup) is None and len(fetch_if_small(lookup.select("key"))) == 3
+    rows = spark.range(300).selectExpr("if(id < 5, id, 0) AS key")
+    joined = join_lookup(rows, lookup, ["key"], hot_rows=100)
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert (joined.count(), joined.where("startswith(payload, key)").count()) == (300, 298)

@@ -1,11 +1,13 @@
 """Streams give the batch result, whatever the arrival order and wherever they were stopped."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from moodmill import jobs
+from moodmill.operators import skew
 from moodmill.operators.staging import literal_table
 from moodmill.sources.tables import stream_table
 from moodmill.sources.workspace import Workspace
@@ -84,18 +86,18 @@ def test_the_newest_upload_of_a_name_replaces_the_others(spark, tmp_path, worksp
         [upload(3, "a", 3, "three,x,surplus", "three"), upload(4, "b", 3), upload(5, "A", 1, "5")],
         [upload(6, "b", 1, "six"), upload(0, "a", 3, "zero"), upload(7, "A", 1, "seven")],
     ]
-    publish = Workspace.publish
+    new_version = Workspace.new_version
 
-    def stop_before_the_last_write(self, name, table):
+    def stop_before_the_last_write(self, name):
         if name.startswith("uploads_in_force"):
             raise OSError("stopped for the test")
-        return publish(self, name, table)
+        return new_version(self, name)
 
     for part, uploads in enumerate(batches):
         write_part(tmp_path, "post_exports", uploads, part)
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for"):
-                patch.setattr(Workspace, "publish", stop_before_the_last_write)
+                patch.setattr(Workspace, "new_version", stop_before_the_last_write)
                 jobs.stream_export_upsert(spark, str(tmp_path), workspace.folder.path)
         result = jobs.stream_export_upsert(spark, str(tmp_path), workspace.folder.path)
     assert sorted(result.collect()) == [("A", 1, 7, "seven", None), ("a", 2, 3, "three", None)]
@@ -108,9 +110,33 @@ def test_upserts_survive_compaction_and_reopening(spark, workspace):
     changes = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [], 3: [5]}]
     changes += [{2: [6, 7]}, {3: []}, {1: [8], 2: []}]
     for batch_id, change in enumerate(changes):
-        table = UpsertTable(workspace, "table", schema, "key", parts_before_compaction=3)
+        layout = {"n_buckets": 2 + batch_id, "parts_before_compaction": 2}
+        table = UpsertTable(workspace, "table", schema, "key", **layout)
         rows = literal_table(spark, [(k, v) for k in change for v in change[k]], schema)
         table.upsert(batch_id, rows, literal_table(spark, [(k,) for k in change], "key int"))
         table.upsert(batch_id, literal_table(spark, [(9, 9)], schema))
         expected.update(change)
         assert sorted(table.read().collect()) == [(k, v) for k in expected for v in expected[k]]
+
+
+def test_a_batch_reads_and_compacts_only_its_own_buckets(spark, workspace):
+    table = UpsertTable(workspace, "table", "id bigint, n int", "id", 8, parts_before_compaction=2)
+    table.upsert(0, spark.range(400).selectExpr("id", "0 AS n"))
+    for batch_id in (1, 2):
+        table.upsert(batch_id, spark.range(1).selectExpr("id", f"{batch_id} AS n"))
+    found = table.read_keys(spark.range(1))
+    assert found.collect() == [(0, 2)] and len(found.inputFiles()) == 1
+    rewritten = [file for file in table.read().inputFiles() if "2-whole" in file]
+    assert len(rewritten) == 1 and table.read().count() == 400
+
+
+def test_scoring_sets_a_hot_sex_apart_when_the_means_are_too_many_to_broadcast(
+    spark, odd_data, monkeypatch
+):
+    split, split_groups = [], skew.split_groups
+    lookup = partial(skew.join_lookup, broadcast_rows=1, hot_rows=50)
+    monkeypatch.setattr("moodmill.operators.imputation.join_lookup", lookup)
+    monkeypatch.setattr(skew, "split_groups", lambda *on: split.append(on) or split_groups(*on))
+    scored = rows_of(jobs.stream_survey_scoring(spark, odd_data))
+    assert split
+    assert_same_rows(scored, stated_rows(odd_data, "stream_survey_scoring"))
