@@ -12,6 +12,8 @@ from moodmill.plans.labels import in_chinese
 from moodmill.session import build_session
 from moodmill.sources.workspace import Workspace
 
+JOB_OPTIONS = ("user_id", "file_format")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, keep its result if there is an output folder, and show the first rows."""
@@ -28,15 +30,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, unless the Spark settings name one")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     parser.add_argument("--chinese", action="store_true", help="print Chinese display labels")
+    parser.add_argument("--user-id", type=int, help="follow only this user (user_trend)")
+    parser.add_argument(
+        "--file-format", choices=["parquet", "csv"], help="for survey_prepare and posts_prepare"
+    )
     options = parser.parse_args(arguments)
+    job = getattr(jobs, options.job)
+    accepted = inspect.signature(job).parameters
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - accepted.keys():
+        parser.error(f"{options.job} does not take {', '.join(sorted(unknown))}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    spark, job = build_session(options.master), getattr(jobs, options.job)
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.data_dir, options.output_dir)
+    spark = build_session(options.master)
+    if "output_dir" in accepted:
+        result = job(spark, options.data_dir, options.output_dir, **given)
     else:
-        result = job(spark, options.data_dir)
+        result = job(spark, options.data_dir, **given)
         if options.output_dir:
             result = Workspace(spark, options.output_dir).publish(options.job, result)
     (in_chinese(result) if options.chinese else result).show(options.show, truncate=40)

@@ -47,11 +47,6 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
         raise MissingInputError(f"The table lacks the columns {', '.join(missing)}.")
 
 
-def columns_with_prefix(df: DataFrame, prefixes: Sequence[str]) -> list[str]:
-    """The columns that start with one of the prefixes. Note that ``phq`` finds ``phq_day``."""
-    return [name for name in df.columns if name.startswith(tuple(prefixes))]
-
-
 def ensure_columns(
     df: DataFrame, defaults: Mapping[str, object], key: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

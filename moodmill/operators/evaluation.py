@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.numeric import mean_std_text
 from moodmill.functions.sql import double_array
 from moodmill.operators.ordering import running_totals
-from moodmill.operators.staging import materialize
+from moodmill.operators.staging import literal_table, materialize
 
 BASELINE = "baseline"
 PREDICTED = "int(score > 0.5)"
@@ -158,6 +158,19 @@ def residual_summary(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def complete_folds(
+    metrics: DataFrame, models: Sequence[str], n_folds: int, zero_columns: Sequence[str]
+) -> DataFrame:
+    """One row per ``model`` and ``fold`` from 1, given metrics per ``split`` from 0.
+
+    A fold without cases holds 0 in ``zero_columns`` and null elsewhere.
+    """
+    cells = [(model, split, split + 1) for model in models for split in range(n_folds)]
+    grid = literal_table(metrics.sparkSession, cells, "model string, split int, fold int")
+    completed = grid.coalesce(1).join(F.broadcast(metrics), ["model", "split"], "left")
+    return completed.drop("split").fillna(0, list(zero_columns))
+
+
 def fold_summary(fold_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per ``model``, each metric's mean and population deviation over the folds, also as text."""
     summary = fold_metrics.groupBy("model").agg(

@@ -22,12 +22,18 @@ class Scale(NamedTuple):
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Measure the columns in one pass, skipping missing values."""
-    measured = df.selectExpr(
-        *(
-            f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0D))"
-            for value in map(known, columns)
-        )
-    ).first()
+    return read_scales(columns, df.agg(F.expr(scale_aggregate(columns))).first()[0])
+
+
+def scale_aggregate(columns: Sequence[str], rows: str = "true") -> str:
+    """SQL that measures the columns over the rows that meet a condition, for ``read_scales``."""
+    values = (f"if({rows}, {known(name)}, NULL)" for name in columns)
+    moments = (f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in values)
+    return f"array({', '.join(moments)})"
+
+
+def read_scales(columns: Sequence[str], measured: Sequence[Sequence]) -> dict[str, Scale]:
+    """The scales in the value of a ``scale_aggregate``."""
     return {name: Scale(mean or 0.0, std) for name, (mean, std) in zip(columns, measured)}
 
 

@@ -91,7 +91,7 @@ def audit_posts(screened: DataFrame, cap: int | None) -> DataFrame:
 
 
 def publish_prepared_posts(
-    posts: DataFrame, segmenter: Segmenter, workspace: Workspace
+    posts: DataFrame, segmenter: Segmenter, workspace: Workspace, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the prepared posts and their balanced version, and return the former.
 
@@ -110,7 +110,8 @@ def publish_prepared_posts(
         f"text_length > {cap or 0} AS text_truncated",
         *TEXT_COLUMNS,
     )
-    prepared = workspace.publish(PREPARED_TABLE, bootstrap_copies(kept, "post_id", "class_label"))
+    drawn = bootstrap_copies(kept, "post_id", "class_label")
+    prepared = workspace.publish(PREPARED_TABLE, drawn, file_format)
     class_counts = prepared.groupBy("class_label").agg(
         F.expr("count(*) AS before_balancing"), F.expr("sum(copies) AS after_balancing")
     )
@@ -119,15 +120,18 @@ def publish_prepared_posts(
             BALANCED_TABLE: repeat_rows(prepared, "copies").drop("copies"),
             "post_audit": audit_posts(screened, cap),
             "post_class_counts": class_counts,
-        }
+        },
+        file_format,
     )
     return prepared
 
 
-def posts_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def posts_prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Publish ``prepared_posts`` and ``balanced_posts`` from the raw posts."""
     posts, segmenter = read_posts(spark, data_dir), read_segmenter(spark, data_dir)
-    return publish_prepared_posts(posts, segmenter, Workspace(spark, output_dir))
+    return publish_prepared_posts(posts, segmenter, Workspace(spark, output_dir), file_format)
 
 
 def posts_prepare_audit(spark: SparkSession, data_dir: str) -> DataFrame:

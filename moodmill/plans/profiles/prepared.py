@@ -19,6 +19,7 @@ from moodmill.operators.profiling import (
     describe,
     measure_values,
     missing_checks,
+    schema_report,
 )
 from moodmill.operators.staging import literal_table
 from moodmill.plans.posts.preparation import BALANCED_TABLE, described_posts, posts_prepare
@@ -56,13 +57,14 @@ DATASETS = (
 )
 
 
-def check_dataset(dataset: Dataset, table: DataFrame) -> tuple:
-    """Log a table's columns, and a source's first rows, and return its line of the report."""
-    log.info("%s has the columns %s", dataset.name, table.dtypes)
+def check_dataset(dataset: Dataset, table: DataFrame, workspace: Workspace) -> tuple:
+    """Publish a table's columns, and a source's first rows, and return its line of the report."""
+    workspace.publish(f"{dataset.name}_columns", schema_report(table).coalesce(1))
     require_columns(table, dataset.key_columns)
-    shown = table if dataset.is_source else table.select(dataset.row_id)
-    first_rows = shown.orderBy(dataset.row_id).take(PREVIEW_ROWS)
-    log.info("%s starts with %s", dataset.name, first_rows)
+    first_rows = table.orderBy(dataset.row_id).limit(PREVIEW_ROWS)
+    if dataset.is_source:
+        first_rows = workspace.publish(f"{dataset.name}_first_rows", first_rows)
+    first_ids = [row_id for (row_id,) in first_rows.select(dataset.row_id).collect()]
 
     missing = missing_checks(table)
     users = "count(DISTINCT user_id)" if "user_id" in table.columns else "bigint(NULL)"
@@ -72,18 +74,22 @@ def check_dataset(dataset: Dataset, table: DataFrame) -> tuple:
         f"try_divide(count(*), {users})",
         added(f"count_if({missing[name]})" for name in dataset.key_columns),
     ).first()
-    return (dataset.name, *figures, [row[dataset.row_id] for row in first_rows])
+    return (dataset.name, *figures, first_ids)
 
 
-def source_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_check_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check raw and prepared data side by side: sizes, users, gaps and the first rows.
 
+    Publishes ``<dataset>_columns`` for each, and ``<dataset>_first_rows`` for the two sources.
     A dataset that cannot be read is logged and gets a row of nulls; the others are unaffected.
     """
+    workspace = Workspace(spark, output_dir)
 
     def check(dataset: Dataset) -> tuple:
         try:
-            return check_dataset(dataset, dataset.load(spark, data_dir))
+            return check_dataset(dataset, dataset.load(spark, data_dir), workspace)
         except (PySparkException, Py4JJavaError, MissingInputError) as error:
             log.error("Dataset %s cannot be checked: %s", dataset.name, error)
             return (dataset.name, None, None, None, None, None)

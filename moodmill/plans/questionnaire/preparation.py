@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.functions.numeric import any_above, band, missing_count
 from moodmill.functions.sql import added
 from moodmill.operators.imputation import fill_by_group_mean, fill_by_regression, fill_constant
-from moodmill.operators.moments import apply_scales, fit_scales
-from moodmill.operators.staging import spread
+from moodmill.operators.moments import apply_scales, read_scales, scale_aggregate
+from moodmill.operators.staging import materialize, spread
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table
 from moodmill.sources.workspace import Workspace
@@ -60,8 +60,8 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("status = 'accepted'").drop("status")
 
 
-def audit_responses(screened: DataFrame) -> DataFrame:
-    """One row that accounts for every screened response."""
+def audit_responses(screened: DataFrame, *extra: str) -> DataFrame:
+    """One row that accounts for every screened response, with any ``extra`` SQL aggregates."""
     kept_total = "if(status = 'accepted', phq9_total, NULL)"
     zeroed = "sex IS NULL" if "sex" in screened.columns else "false"
     return screened.selectExpr(
@@ -73,18 +73,23 @@ def audit_responses(screened: DataFrame) -> DataFrame:
         f"count_if(status = 'accepted' AND {zeroed}) AS zeroed_rows",
         f"avg({kept_total}) AS total_mean",
         f"stddev_samp({kept_total}) AS total_std",
+        *extra,
     )
 
 
-def publish_prepared_responses(responses: DataFrame, workspace: Workspace) -> DataFrame:
+def publish_prepared_responses(
+    responses: DataFrame, workspace: Workspace, file_format: str = "parquet"
+) -> DataFrame:
     """Publish the prepared responses with their ``response_audit``, and return the former."""
     screened = screen_responses(responses)
-    kept = accepted(screened)
+    moments = scale_aggregate(STANDARDISED, "status = 'accepted'")
+    audit = materialize(audit_responses(screened, f"{moments} AS moments"))
+    scales = read_scales(STANDARDISED, audit.first().moments)
     tables = {
-        PREPARED_TABLE: apply_scales(spread(kept, "response_id"), fit_scales(kept, STANDARDISED)),
-        "response_audit": audit_responses(screened),
+        PREPARED_TABLE: apply_scales(spread(accepted(screened), "response_id"), scales),
+        "response_audit": audit.drop("moments"),
     }
-    return workspace.publish_all(tables)[PREPARED_TABLE]
+    return workspace.publish_all(tables, file_format)[PREPARED_TABLE]
 
 
 def scored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +97,16 @@ def scored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(screen_responses(read_table(spark, data_dir, "survey_responses")))
 
 
-def survey_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Publish the prepared questionnaire: every accepted response with its scores.
 
     The raw columns stay, with the items filled. The items, the total and the core score also
     get a ``_scaled`` twin with mean 0 and standard deviation 1.
     """
     responses = read_table(spark, data_dir, "survey_responses")
-    return publish_prepared_responses(responses, Workspace(spark, output_dir))
+    return publish_prepared_responses(responses, Workspace(spark, output_dir), file_format)
 
 
 def survey_prepare_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,9 +146,9 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_by_day(scored_responses(spark, data_dir))
 
 
-def user_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every user's own total by study day, with a moving average of 30 responses."""
-    return trend_by_user(scored_responses(spark, data_dir))
+def user_trend(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Follow every user's total by study day, or one's, with a moving average of 30 responses."""
+    return trend_by_user(scored_responses(spark, data_dir), user_id)
 
 
 def total_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 COMPLETE_MARKER = "_COMPLETE"
 DESCRIPTION_FILE = "_table.json"
 FORMAT_OPTIONS = {"csv": CSV_DIALECT}
+# Null is written as an empty field and the empty text as "", which Spark would read as null too.
+READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 
 
 class Workspace:
@@ -94,5 +96,5 @@ class Workspace:
 
     def _load(self, version: Folder, description: dict) -> DataFrame:
         file_format, schema = description["format"], StructType.fromJson(description["schema"])
-        options = FORMAT_OPTIONS.get(file_format, {})
+        options = FORMAT_OPTIONS.get(file_format, {}) | READ_OPTIONS.get(file_format, {})
         return self.spark.read.load(version.path, file_format, schema, **options)

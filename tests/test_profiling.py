@@ -11,7 +11,6 @@ from moodmill.functions.numeric import band, to_number
 from moodmill.operators.columns import (
     MissingInputError,
     Uniform,
-    columns_with_prefix,
     ensure_columns,
     first_present,
 )
@@ -65,7 +64,6 @@ def test_bands_and_numbers(spark):
 
 def test_column_helpers(spark):
     table = spark.range(400).selectExpr("id", "1 AS phq1", "2 AS `phq.day`", "3 AS q10")
-    assert columns_with_prefix(table, ["phq", "Q"]) == ["phq1", "phq.day"]
     assert first_present(table, ["text", "q10", "id"]) == "q10"
     assert schema_report(table).first() == (1, "id", "bigint")
     with pytest.raises(MissingInputError, match="clean_text"):
