@@ -86,7 +86,7 @@ def test_the_search_goes_on_until_even_a_thin_set_has_close_neighbors(spark, cap
     sets = "if(id % 10 = 0, array(0, 1), array(0))"
     table = vector_table(spark, points, [0] * 600)
     found = rows_of(approximate_neighbors(table, "id", 6, sets, cell_rows=75))
-    assert "Round 2" in caplog.text
+    assert "Sweep 2" in caplog.text
     for number, ids in enumerate([range(600), range(0, 600, 10)]):
         own = [row for row in found if row["set"] == number]
         assert (distance_ratios(own, "id", ids, all_distances(points[ids])) <= 1.1).mean() >= 0.9
