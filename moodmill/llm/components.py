@@ -1,4 +1,4 @@
-"""Connected components: within a task by NumPy, and across tasks by rounds of joins."""
+"""Connected components: within a task by NumPy, and across tasks by repeated joins."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def with_components(
 def _roots(links: DataFrame, hot_rows: int) -> DataFrame:
     """The smallest connected item, as ``root``, of each linked ``item``.
 
-    Links point from the larger item to the smaller. In each round an item's lowest link skips
+    Links point from the larger item to the smaller. In each pass an item's lowest link skips
     one step ahead, and its other links are handed to the items that their ends point at. That
     halves the paths until only stars are left.
     """
