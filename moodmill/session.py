@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import threading
@@ -10,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -97,6 +99,16 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+@cache
+def settle_worker() -> None:
+    """Call this in tasks of jobs that make many short passes.
+
+    A Python worker collects garbage after every task, and walking the imported modules takes
+    longer than such a task. This exempts what the worker holds at its first call.
+    """
+    gc.freeze()
+
+
 def partition_count(spark: SparkSession, wanted: float = math.inf) -> int:
     """``wanted`` rounded up to at least 1, and at most the parallelism the session is set for."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

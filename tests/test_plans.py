@@ -2,15 +2,19 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from moodmill import jobs
+from moodmill.operators.logistic import with_ml_vectors
 from moodmill.operators.sampling import sample_rows
+from moodmill.operators.segmentation import Segmenter
 from moodmill.operators.skew import join_lookup
-from moodmill.operators.staging import fetch_if_small, materialize_columns
+from moodmill.operators.staging import fetch_if_small, literal_table, materialize_columns
 from moodmill.plans.uploads.ingest import load_records, post_records
 from moodmill.sources.schemas import ITEMS
 from moodmill.sources.tables import read_table
+from tests.support import vector_table
 
 
 @pytest.fixture
@@ -107,3 +111,20 @@ def test_rows_too_heavy_to_broadcast_are_salted_instead(spark, monkeypatch, caps
     joined.explain()
     assert "_salt" in capsys.readouterr().out
     assert (joined.count(), joined.where("startswith(payload, key)").count()) == (300, 298)
+
+
+def test_a_large_dictionary_compiles_no_pattern_per_text(spark, capsys):
+    dictionary = literal_table(spark, [("心情", 3), ("心情好", 1)], "word string, frequency bigint")
+    texts = spark.range(3).selectExpr("id", "'心情好ok心情' AS text")
+    cut = Segmenter(dictionary, broadcast_rows=1).longest_match(texts, "id", "text", "tokens")
+    cut.explain()
+    assert "concat_ws" not in capsys.readouterr().out
+    assert [row.tokens for row in cut.collect()] == [["心情好", "ok", "心情"]] * 3
+
+
+def test_training_vectors_do_not_pass_through_text(spark, capsys):
+    rows = vector_table(spark, np.array([[0, 0.1, 0], [0, 0, 0]]), [1, 0])
+    vectors = with_ml_vectors(rows.selectExpr("*", "1D AS weight"), width=3)
+    vectors.explain()
+    assert "json" not in capsys.readouterr().out.lower()
+    assert [list(row.features) for row in vectors.collect()] == [[0, 0.1, 0], [0, 0, 0]]
