@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ from moodmill.operators.staging import literal_table
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("row", "owner", "check", "item", "score", "spans", "kept", "copies", "toxic", "a.b")
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu wa ñe öl".split()
+BITS = [
+    *"  \n\t\r.,'!<>|-_9é́İΣß日🙂  \x85\x1c\x00×µªÿ",
+    *["the", "ing", "'s", "'LL", "aaaa", "É", "</w>", "<|endoftext|>", "<|startoftext|>", "12"],
+]
+
+# These insults are made up for the tests.
+INSULTS = ["snork", "Blatherwick", "gorp", "dimwaddle", "würg"]
+LABELS = "doc_id bigint, toxic int"
 
 ODD_ROWS = [
     (9001, None),
@@ -32,6 +42,33 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words))
 
 
+def jumbled(count: int) -> list[str]:
+    """Short texts of characters that are hard to tokenize."""
+    draw = random.Random(3)
+    return ["".join(draw.choices(BITS, k=draw.randint(1, 30))) for _ in range(count)]
+
+
+def rude(seed: int, n_words: int) -> str:
+    """Made-up words, of which about one in fifty is an insult."""
+    draw, words = random.Random(seed), prose(seed, n_words).split()
+    for _ in range(2 + n_words // 50):
+        words.insert(draw.randrange(n_words), draw.choice(INSULTS) + draw.choice(["", ",", "!"]))
+    return " ".join(words)
+
+
+def corpus(ids: range) -> list[tuple]:
+    """Documents of which every sixth is rude."""
+    return [(n, (prose if n % 6 else rude)(n, 20 + n % 300)) for n in ids]
+
+
+def plain_fingerprint(text: str) -> int:
+    """A SimHash, bit by bit."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
+
 def document_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of ``(doc_id, text)`` with the usual further columns, and some of clashing names."""
     docs = literal_table(spark, rows, "doc_id bigint, text string")

@@ -13,17 +13,7 @@ from moodmill.llm.bpe import BytePairCodec, Merges, TrieVocabulary, WordTrie
 from moodmill.llm.chunks import ChunkMemo, tokenizer_path
 from moodmill.llm.reports import BYTE_TOKENIZER, WORD_TOKENIZER
 from moodmill.operators.staging import literal_table
-from tests.llm.support import ODD_ROWS, document_table, in_order, prose, tuples_of
-
-BITS = [
-    *"  \n\t\r.,'!<>|-_9é́İΣß日🙂  \x85\x1c\x00×µªÿ",
-    *["the", "ing", "'s", "'LL", "aaaa", "É", "</w>", "<|endoftext|>", "<|startoftext|>", "12"],
-]
-
-
-def jumbled(count: int) -> list[str]:
-    draw = random.Random(3)
-    return ["".join(draw.choices(BITS, k=draw.randint(1, 30))) for _ in range(count)]
+from tests.llm.support import ODD_ROWS, document_table, in_order, jumbled, prose, tuples_of
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])

@@ -11,8 +11,7 @@ from moodmill.llm.chunks import tokenizer_path
 from moodmill.llm.packing import assemble_sequences, balance, cut_into_pieces, pack_pieces
 from moodmill.llm.reports import BYTE_TOKENIZER
 from moodmill.operators.staging import literal_table
-from tests.llm.support import ODD_ROWS, document_table, in_order, prose, tuples_of
-from tests.llm.test_bpe import jumbled
+from tests.llm.support import ODD_ROWS, document_table, in_order, jumbled, prose, tuples_of
 from tests.support import by_key, rows_of
 
 

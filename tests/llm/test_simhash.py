@@ -1,10 +1,8 @@
 """Fingerprints, the grid join and components, against brute force."""
 
 import random
-import re
 
 import pytest
-import xxhash
 
 from moodmill.llm.components import with_components
 from moodmill.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates
@@ -16,19 +14,13 @@ from tests.llm.support import (
     ODD_ROWS,
     document_table,
     in_order,
+    plain_fingerprint,
     prose,
     smallest_reachable,
     tuples_of,
 )
 
 
-def plain_fingerprint(text: str) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
-    shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 

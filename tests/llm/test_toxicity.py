@@ -1,7 +1,5 @@
 """The classifier on held-out texts. The insults here are made up for the tests."""
 
-import random
-
 import numpy as np
 import pytest
 
@@ -13,21 +11,7 @@ from moodmill.llm.toxicity import (
     train_toxicity,
 )
 from moodmill.operators.staging import literal_table
-from tests.llm.support import ODD_ROWS, document_table, prose, tuples_of
-
-INSULTS = ["snork", "Blatherwick", "gorp", "dimwaddle", "würg"]
-LABELS = "doc_id bigint, toxic int"
-
-
-def rude(seed: int, n_words: int) -> str:
-    draw, words = random.Random(seed), prose(seed, n_words).split()
-    for _ in range(2 + n_words // 50):
-        words.insert(draw.randrange(n_words), draw.choice(INSULTS) + draw.choice(["", ",", "!"]))
-    return " ".join(words)
-
-
-def corpus(ids: range) -> list[tuple]:
-    return [(n, (prose if n % 6 else rude)(n, 20 + n % 300)) for n in ids]
+from tests.llm.support import LABELS, ODD_ROWS, corpus, document_table, prose, rude, tuples_of
 
 
 @pytest.fixture(scope="module")
