@@ -7,7 +7,7 @@ text's suspect windows into a probability.
 
 Toxic texts consist mostly of ordinary words, so dictionaries of the most *frequent* segments of
 the two classes come out nearly alike. Here each is trained by contrast, on the segments that
-are *typical* of its class.
+are *typical* of its class. Segments are words, so a script without spaces must be cut first.
 """
 
 from __future__ import annotations
@@ -41,8 +41,11 @@ DICTIONARY_WORDS = 4000
 MAX_WORD_BYTES = 32
 
 # A word is typical of a class if it is this many times as likely there, with this G statistic.
-MIN_RATE_RATIO = 25
-MIN_EVIDENCE = 18
+# Few or noisy labels cannot reach these bars, so each drops to half of what the best words show.
+RATE_RATIO = 25
+EVIDENCE = 18
+LEAST_RATE_RATIO = 3
+BEST_WORDS = 9
 
 # Words are set this far apart, so that a whole word saves clearly more than a part of it.
 GAP = b"  "
@@ -258,9 +261,12 @@ def _typical(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
     rates = counts / np.maximum(totals, 1)
     expected = counts.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-    evidence[rates.max(axis=1) <= MIN_RATE_RATIO * rates.min(axis=1)] = 0
-    # Few examples cannot give strong evidence, so the bar never exceeds half of the best.
-    bar = min(MIN_EVIDENCE, evidence.max(initial=0) / 2)
+    ratios = rates.max(axis=1) / np.maximum(rates.min(axis=1), 1e-9)
+    evidence[ratios < LEAST_RATE_RATIO] = 0
+    if evidence.any():
+        leaders = np.argsort(-evidence, kind="stable")[:BEST_WORDS]
+        evidence[ratios < min(RATE_RATIO, np.median(ratios[leaders]) / 2)] = 0
+    bar = min(EVIDENCE, evidence.max(initial=0) / 2)
     best = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence > bar)]
     return [best[rates[best].argmax(axis=1) == label][:DICTIONARY_WORDS] for label in (0, 1)]
 

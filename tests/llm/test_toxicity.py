@@ -12,6 +12,7 @@ from moodmill.llm.toxicity import (
 )
 from moodmill.operators.staging import literal_table
 from tests.llm.support import LABELS, ODD_ROWS, corpus, document_table, prose, rude, tuples_of
+from tests.support import roc_area
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,14 @@ def test_a_toxic_end_of_a_long_text_counts_and_odd_rows_stay(spark, model):
     assert scores[9001] == scores[9002] == 0
 
 
+def test_words_that_both_classes_use_still_count_if_nothing_tells_them_apart_better(spark):
+    docs = document_table(spark, [(n, (rude if n % 2 else prose)(n, 80)) for n in range(400)])
+    one_in_seven_wrong = [(n, int(n % 2 != (n % 7 == 0))) for n in range(300)]
+    model = train_toxicity(docs, literal_table(spark, one_in_seven_wrong, LABELS))
+    ids, scores = zip(*tuples_of(score_toxicity(docs.where("doc_id >= 300"), model)))
+    assert roc_area(np.mod(ids, 2), scores) >= 0.98
+
+
 def test_a_stretch_that_both_dictionaries_hold_saves_nothing():
     texts = [b"what a dimwaddle you are", b"the ducks waddle past", b""]
     for ordinary, suspect in [(b"", [1, 1, 0]), (b"waddle  ", [1, 0, 0])]:
