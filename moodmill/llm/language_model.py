@@ -77,7 +77,7 @@ class NgramModel:
         return self.score_blocks(blocks).drop("trains")
 
     def score_blocks(self, blocks: DataFrame) -> DataFrame:
-        """Score blocks whose tokens are ids of this model's vocabulary."""
+        """Score blocks that carry the ids of this model's vocabulary."""
         counts, n_tries = blocks.sparkSession.sparkContext.broadcast(self.counts), self.n_tries
         tries = (self.folder / "tries").address()
 
@@ -143,19 +143,19 @@ def _fit(
 
 
 def _deal_trigrams(blocks: DataFrame, n_tries: int, training: bool) -> DataFrame:
-    """One packet per block and trie: its distinct trigrams, sorted, and their counts."""
+    """One packet per block and trie: its distinct trigrams, in a fixed order, and their counts."""
 
     def deal(batches: Batches) -> Iterator[Sequence]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            lengths = per_document(block, "lengths")
+            lengths, ids = per_document(block, "lengths"), unpack_numbers(block["ids"])
             grams = _trigrams(unpack_numbers(block["tokens"]), lengths)
             if training:
                 grams = grams.compress(np.repeat(per_document(block, "trains"), lengths), axis=1)
-            tries = _trie_of(grams, n_tries)
+            tries = _trie_of(ids.take(grams[:2]), n_tries)
             firsts, numbers = _distinct(tries, *grams)
-            grams, tries = grams[:, firsts], tries[firsts]
+            grams, tries = ids.take(grams.take(firsts, axis=1)).T, tries[firsts]
             bounds = np.append(np.flatnonzero(run_heads(tries)), len(tries))
-            gram_bytes, gram_offsets = pack_numbers(grams.T.ravel())
+            gram_bytes, gram_offsets = pack_numbers(grams.ravel())
             count_bytes, count_offsets = pack_numbers(np.bincount(numbers))
             yield (
                 np.full(len(bounds) - 1, block["block"][0].as_py()),
@@ -176,8 +176,8 @@ def _trigrams(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _trie_of(grams: np.ndarray, n_tries: int) -> np.ndarray:
-    first, second = grams[:2].view(np.uint64)
+def _trie_of(pairs: np.ndarray, n_tries: int) -> np.ndarray:
+    first, second = pairs.view(np.uint64)
     mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
     return ((mixed >> 32) * np.uint64(n_tries) >> 32).view(np.int64)
 
@@ -266,13 +266,13 @@ def _look_up(trie: Trie, packets: pa.RecordBatch) -> pa.RecordBatch:
 
 def _score_block(block: pa.Table, answers: pa.Table, counts: WordCounts, n_tries: int) -> pa.Table:
     tokens, lengths = unpack_numbers(block["tokens"]), per_document(block, "lengths")
-    grams = _trigrams(tokens, lengths)
-    numbers = _distinct(_trie_of(grams, n_tries), *grams)[1]
+    grams, ids = _trigrams(tokens, lengths), unpack_numbers(block["ids"])
+    numbers = _distinct(_trie_of(ids.take(grams[:2]), n_tries), *grams)[1]
     del grams
     codes = flat_bytes(answers.sort_by("trie")["codes"])[0].reshape(-1, 3).take(numbers, 0)
     value_of = np.append(10 ** (-_code_step(counts) * np.arange(ZERO)), 0)
 
-    occurrences, starts = counts.of_ids(tokens), offsets_of(lengths)[:-1]
+    occurrences, starts = counts.of_ids(ids).take(tokens), offsets_of(lengths)[:-1]
     by_word = _word_probabilities(occurrences, counts)
     by_pair = _pair_probabilities(0, np.roll(occurrences, 1), by_word)
     by_pair = np.where(codes[:, 0] == ZERO, by_pair, value_of[codes[:, 0]])

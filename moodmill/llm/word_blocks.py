@@ -1,14 +1,16 @@
 """Texts as blocks of word ids, with a vocabulary that stays a distributed table.
 
-A *block* is one row that holds a few megabytes of whole documents. It first numbers its own
-distinct words; only those are counted and joined with the vocabulary, so a frequent word costs
-one row per block.
+A *block* is one row that holds a few megabytes of whole documents. Its ``tokens`` number its own
+distinct words, and its ``ids`` say which words these are. Consecutive blocks form a *section*.
+Only the distinct words of a section are counted and joined with the vocabulary, so a frequent
+word costs one row per section.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,69 +19,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import cut, flat_bytes, list_array, offsets_of, word_bounds
-from moodmill.llm.tasks import Batches, map_batches, stage, text_slices, utf8
-from moodmill.operators.ordering import number_rows
+from moodmill.llm.tasks import Batches, map_batches, stage, text_slices
 from moodmill.operators.staging import literal_table, spread
 from moodmill.sources.folders import Folder
 
 BLOCK_BYTES = 8 * 2**20
-DOCUMENT_FIELDS = "doc_ids array<bigint>, lengths array<int>, trains array<boolean>"
+SECTION_BLOCKS = 8
+BLOCK = "doc_ids array<long>, lengths array<int>, trains array<boolean>, tokens binary, ids binary"
 
 
 def pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whole numbers as bytes of seven bits each, highest first, and the offset of each number.
+    """Whole numbers as bytes of seven bits each, and the offset of each number.
 
-    The eighth bit says that the number goes on. Frequent words have low ids, and take one byte.
+    The lowest bits come first, and the eighth bit says that the number goes on. Frequent words
+    have low ids, and take one byte.
     """
-    widths, largest = np.ones(len(numbers), np.uint8), int(numbers.max(initial=0))
-    for bits in range(7, largest.bit_length(), 7):
+    widths = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
         widths += numbers >= 2**bits
     offsets = offsets_of(widths)
-    data, places, flag = np.empty(offsets[-1], np.uint8), offsets[1:] - 1, 0
-    while len(numbers):
-        data[places] = numbers.astype(np.uint8) & 0x7F | flag
-        longer = np.flatnonzero(numbers > 0x7F)
-        numbers, places, flag = numbers[longer] >> 7, places[longer] - 1, 0x80
-    return data, offsets
+    data = np.empty(offsets[-1] + 8, np.uint8)
+    # What a short number writes beyond its end is overwritten by the numbers behind it.
+    for place in reversed(range(widths.max(initial=0))):
+        data[place:][offsets[:-1]] = (numbers >> 7 * place).astype(np.uint8) | 0x80
+    data[offsets[1:] - 1] &= 0x7F
+    return data[:-8], offsets
 
 
 def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers in values from ``pack_numbers``, end to end."""
-    data = flat_bytes(packed)[0]
-    places = np.flatnonzero(data < 0x80)
-    numbers, rows, shift = data[places].astype(np.int64), np.arange(len(places)), 7
-    while len(longer := np.flatnonzero(data[places - 1] >= 0x80)):
-        rows, places = rows[longer], places[longer] - 1
-        numbers[rows] |= (data[places] & 0x7F).astype(np.int64) << shift
-        shift += 7
+    data = np.pad(flat_bytes(packed)[0], (8, 0))
+    ends = np.flatnonzero(data[8:] < 0x80)
+    numbers, goes_on = data[8:].take(ends).astype(np.int64), np.ones(len(ends), np.uint8)
+    for back in range(1, 9):
+        earlier = data[8 - back :].take(ends)
+        goes_on &= earlier >> 7
+        if not goes_on.any():
+            break
+        numbers <<= 7 * goes_on
+        numbers |= earlier & 0x7F * goes_on
     return numbers
 
 
-def split_into_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Blocks whose ``tokens`` number their own ``words``, with the ``counts`` in training texts.
+def split_into_blocks(docs: DataFrame, trains: Column) -> DataFrame:
+    """Blocks whose ids number the ``words`` of their ``section``. Its first block lists these,
+    with their ``counts`` in training texts.
 
     A-Z is lower-cased and ASCII white space parts the words. The empty word ends every text.
     """
+    block_bytes = BLOCK_BYTES
 
     def split(batches: Batches) -> Iterator[Sequence]:
-        for batch in text_slices(batches, "text", block_bytes):
-            data, offsets = flat_bytes(batch["text"])
-            data = np.frombuffer(data.tobytes().lower(), np.uint8)
-            bounds = word_bounds(data, offsets)
-            words_before = np.searchsorted(bounds[0], offsets)
-            starts, ends = (np.insert(at, words_before[1:], offsets[1:]) for at in bounds)
-            words = cut(data, starts, ends).dictionary_encode()
-            tokens, lengths = np.asarray(words.indices), np.diff(words_before) + 1
-            trained = tokens[np.repeat(np.asarray(batch["trains"]), lengths)]
-            counts = np.bincount(trained, minlength=len(words.dictionary))
-            lists = batch["doc_id"], lengths, batch["trains"], words.dictionary, counts
-            one_row = (list_array(values, np.array([0, len(values)])) for values in lists)
-            yield *one_row, [pack_numbers(tokens)[0].tobytes()]
-
+        blocks = map(_tokenize, text_slices(batches, "text", block_bytes))
+        while section := list(islice(blocks, SECTION_BLOCKS)):
+            columns, own_words, own_counts = zip(*section)
+            words = pa.concat_arrays(own_words).dictionary_encode()
+            ids = np.asarray(words.indices)
+            listed = words.dictionary, np.bincount(ids, np.concatenate(own_counts))
+            for place, own in enumerate(np.split(ids, np.cumsum([*map(len, own_words)])[:-1])):
+                lists = (_one_list(values[:0] if place else values) for values in listed)
+                yield *columns[place], [pack_numbers(own)[0].tobytes()], *lists, [place]
+
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     flag = F.coalesce(trains, F.lit(False)).alias("trains")
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"), flag))
-    schema = f"{DOCUMENT_FIELDS}, words array<binary>, counts array<int>, tokens binary"
-    return map_batches(texts, split, schema).withColumn("block", F.monotonically_increasing_id())
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), text, flag))
+    return (
+        map_batches(texts, split, f"{BLOCK}, words array<binary>, counts array<int>, place int")
+        .withColumn("block", F.monotonically_increasing_id())
+        .withColumn("section", F.col("block") - F.col("place"))
+        .drop("place")
+    )
+
+
+def _tokenize(docs: pa.RecordBatch) -> tuple[list, pa.BinaryArray, np.ndarray]:
+    """A block's columns up to ``tokens``; its words, commonest first; and their counts."""
+    data, offsets = flat_bytes(docs["text"])
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
+    bounds = word_bounds(data, offsets)
+    words_before = np.searchsorted(bounds[0], offsets)
+    starts, ends = (np.insert(at, words_before[1:], offsets[1:]) for at in bounds)
+    words = cut(data, starts, ends).dictionary_encode()
+    tokens, lengths = np.asarray(words.indices), np.diff(words_before) + 1
+    trained = tokens[np.repeat(np.asarray(docs["trains"]), lengths)]
+    counts = np.bincount(trained, minlength=len(words.dictionary))
+    by_count = np.argsort(-counts, kind="stable")
+    packed = pack_numbers(np.argsort(by_count).take(tokens))[0].tobytes()
+    columns = [*map(_one_list, (docs["doc_id"], lengths, docs["trains"])), [packed]]
+    return columns, words.dictionary.take(by_count), counts[by_count]
+
+
+def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column of one row. It is a copy, so that it does not keep a batch of texts alive."""
+    return list_array(pa.concat_arrays([pa.array(values)]), np.array([0, len(values)]))
 
 
 @dataclass(frozen=True)
@@ -121,37 +152,36 @@ def build_vocabulary(blocks: DataFrame, scratch: Folder) -> DataFrame:
         .agg(F.sum("count").alias("count")),
         scratch,
     )
-    classes = WordCounts.of(counted)
-    starts = zip(classes.counts.tolist(), classes.first_ids.tolist())
-    first_ids = literal_table(blocks.sparkSession, starts, "count bigint, first_id bigint")
-    return (
-        number_rows(counted, ["count"], ["word"], "place")
-        .join(F.broadcast(first_ids), "count")
-        .selectExpr("word", "count", "first_id + place - 1 AS id")
-    )
+    # Sorted rows are numbered within their ranges, which are then shifted end to end.
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranked = stage(counted.orderBy(F.desc("count"), "word").withColumns(places), scratch)
+    ranges = sorted(ranked.groupBy("range").agg(F.min("place"), F.count("*")).collect())
+    first_ids = offsets_of([size for _, _, size in ranges]).tolist()
+    shifts = [(number, first_id - first) for (number, first, _), first_id in zip(ranges, first_ids)]
+    shifts = F.broadcast(literal_table(blocks.sparkSession, shifts, "range int, shift bigint"))
+    return ranked.join(shifts, "range").selectExpr("word", "count", "place + shift AS id")
 
 
 def use_vocabulary(
     blocks: DataFrame, vocabulary: DataFrame, unknown_id: int, scratch: Folder
 ) -> DataFrame:
-    """The blocks with ``tokens`` in the ids of the vocabulary."""
-    ids = stage(
-        blocks.selectExpr("block", "posexplode(words) AS (number, word)")
+    """The blocks with the ``ids`` that their words have in the vocabulary."""
+    known = stage(
+        blocks.selectExpr("section", "posexplode(words) AS (number, word)")
         .join(vocabulary.hint("shuffle_hash"), "word")
-        .select("block", "number", "id"),
+        .select("section", "number", "id"),
         scratch,
     )
 
-    def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-        tokens = unpack_numbers(block["tokens"])
-        new_ids = np.full(tokens.max() + 1, unknown_id)
-        new_ids[np.asarray(known["number"], np.int64)] = np.asarray(known["id"])
-        packed = pack_numbers(new_ids[tokens])[0].tobytes()
-        return block.drop_columns("tokens").append_column("tokens", [[packed]])
+    def renumber(section: pa.Table, words: pa.Table) -> pa.Table:
+        numbers = [unpack_numbers(section["ids"][row : row + 1]) for row in range(len(section))]
+        ids = np.full(max(map(np.max, numbers)) + 1, unknown_id)
+        ids[np.asarray(words["number"], np.int64)] = np.asarray(words["id"])
+        packed = [pack_numbers(ids[own])[0].tobytes() for own in numbers]
+        return section.set_column(section.column_names.index("ids"), "ids", [packed])
 
-    by_block = blocks.drop("words", "counts").groupBy("block")
-    schema = f"block bigint, {DOCUMENT_FIELDS}, tokens binary"
-    return by_block.cogroup(ids.groupBy("block")).applyInArrow(renumber, schema)
+    sections = blocks.drop("words", "counts").groupBy("section").cogroup(known.groupBy("section"))
+    return sections.applyInArrow(renumber, f"{BLOCK}, block long, section long")
 
 
 def per_document(block: pa.Table | pa.RecordBatch, field: str) -> np.ndarray:
