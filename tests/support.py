@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -116,3 +117,12 @@ def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     leads = np.subtract.outer(scores[labels == 1], scores[labels == 0])
     return float(np.sign(leads).mean() + 1) / 2
+
+
+def with_peak_megabytes(action):
+    """What the action returns, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()

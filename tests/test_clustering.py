@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from moodmill import jobs
+from moodmill.operators import clustering
 from moodmill.operators.cluster_quality import cluster_quality
 from moodmill.operators.clustering import assign_clusters, fit_kmeans, inertia_curve
 from moodmill.operators.staging import literal_table
@@ -18,7 +19,14 @@ from moodmill.plans.questionnaire.clusters import (
     recluster,
 )
 from moodmill.plans.questionnaire.preparation import scored_responses
-from tests.support import all_distances, assert_same_rows, by_key, rows_of, stated_rows
+from tests.support import (
+    all_distances,
+    assert_same_rows,
+    by_key,
+    rows_of,
+    stated_rows,
+    with_peak_megabytes,
+)
 
 
 def matrix_of(rows, columns, standardised=False):
@@ -197,3 +205,13 @@ def test_principal_components(spark, odd_data):
     found = by_key(jobs.survey_principal_components(spark, odd_data), "response_id")
     projections = matrix_of([found[row["response_id"]] for row in prepared], ["pc1", "pc2"])
     assert projections == pytest.approx(points @ axes.T)
+
+
+def test_weighing_many_candidates_takes_little_memory():
+    candidates = np.random.default_rng(22).normal(size=(1000, 4))
+    points = np.tile(candidates, (10, 1))
+    sums, peak = with_peak_megabytes(
+        lambda: clustering._sum_by_centre(points, np.full(len(points), 2), [candidates])
+    )
+    assert np.allclose(sums, np.column_stack([20 * candidates, [20] * 1000, [0] * 1000]))
+    assert peak < 10
