@@ -8,6 +8,7 @@ import pytest
 
 from moodmill import jobs
 from moodmill.operators import clustering
+from moodmill.operators.batches import from_matrix
 from moodmill.operators.cluster_quality import cluster_quality
 from moodmill.operators.clustering import assign_clusters, fit_kmeans, inertia_curve
 from moodmill.operators.staging import literal_table
@@ -215,3 +216,11 @@ def test_weighing_many_candidates_takes_little_memory():
     )
     assert np.allclose(sums, np.column_stack([20 * candidates, [20] * 1000, [0] * 1000]))
     assert peak < 10
+
+
+def test_drawing_further_candidates_takes_little_memory(monkeypatch):
+    candidates = 100 * np.random.default_rng(23).normal(size=(800, 11))
+    batch = from_matrix(np.tile(candidates + 1, (12, 1)))
+    monkeypatch.setattr(clustering.F, "arrow_udf", lambda kind: lambda udf: lambda name: udf(batch))
+    squared, peak = with_peak_megabytes(lambda: clustering._squared_distance_to(candidates))
+    assert np.allclose(squared, 11) and peak < 10
