@@ -10,10 +10,18 @@ import pytest
 from moodmill import jobs
 from moodmill.operators.batches import from_matrix
 from moodmill.operators.cells import JITTER, Cells
-from moodmill.operators.neighbors import approximate_neighbors, exact_neighbors
+from moodmill.operators.neighbors import _search_sets, approximate_neighbors, exact_neighbors
 from moodmill.operators.oversampling import synthesize
 from moodmill.operators.staging import literal_table, materialize
-from tests.support import all_distances, by_key, dense, rows_of, stated_rows, vector_table
+from tests.support import (
+    all_distances,
+    by_key,
+    dense,
+    rows_of,
+    stated_rows,
+    vector_table,
+    with_peak_megabytes,
+)
 
 
 def distance_ratios(found, key, ids, distances):
@@ -158,3 +166,21 @@ def test_each_set_is_balanced_from_its_own_rows(spark, crowded, monkeypatch, bro
     assert Counter((row["set"], row["label"]) for row in rows) == {(0, 1): 17, (1, 0): 18}
     for row in rows:
         assert {row["base_id"], row["neighbor_id"]} <= [{17, 18, 19}, {20, 21}][row["set"]]
+
+
+def test_a_large_cell_of_wide_rows_is_searched_in_little_memory():
+    draw, count, width = np.random.default_rng(24), 2000, 5006
+    terms = 6 + 250 * np.arange(20) + draw.integers(250, size=(count, 20))
+    indices = np.hstack([np.tile(np.arange(6), (count, 1)), terms])
+    weights, sets = draw.normal(size=indices.shape), np.zeros((count, 1), np.int32)
+    columns = [np.arange(count), *map(from_matrix, (indices, weights, sets))]
+    cell = pa.table(columns, ["_id", "indices", "weights", "_sets"])
+    found, peak = with_peak_megabytes(lambda: list(_search_sets(cell, cell[:6], width, 5)))
+    assert peak < 40
+
+    distances = np.sort(np.asarray(pa.concat_tables(found)["distance"]).reshape(count, 5))
+    lengths = np.square(weights).sum(axis=1)
+    for own in range(0, count, 97):
+        point = np.bincount(indices[own], weights[own], width)
+        squared = lengths + lengths[own] - 2 * (point[indices] * weights).sum(axis=1)
+        assert distances[own] == pytest.approx(np.sqrt(np.sort(squared)[1:6]))
