@@ -43,15 +43,16 @@ def mean_absolute_shapley(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     if any(depth_of(tree["node"][-1]) > MAX_DEPTH for tree in ensemble.trees):
         raise ValueError(f"Shapley tables are built for trees of depth {MAX_DEPTH} at most.")
     ship_library(rows.sparkSession)
-    tables = rows.sparkSession.sparkContext.broadcast(leaf_tables(ensemble))
-    width = ensemble.width
+    shared, width = rows.sparkSession.sparkContext.broadcast(ensemble), ensemble.width
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tables are many times the size of the trees, so they are built where they are used.
+        tables = leaf_tables(shared.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 data = SparseRows.from_arrow(part["indices"], part["weights"], width)
-                used, values = shapley_values(tables.value, data)
+                used, values = shapley_values(tables, data)
                 columns = [used, np.abs(values).sum(axis=1), np.full(len(used), len(part))]
                 yield pa.record_batch(columns, ["position", "magnitude", "n_rows"])
 
